@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.sources.scratch import reliable_checkpoint
+
 # A key with more rows than this is processed on the balanced path.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 # Hot keys are sent to executors as a literal list; past this many, a semi-join is used.
@@ -35,7 +37,7 @@ def with_dense_ids(df: DataFrame, name: str, order: list[str | Column]) -> DataF
     renumber rows between the two passes.
     """
     ordered = df.orderBy(*_order_cols(order)).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = reliable_checkpoint(ordered)
     part = F.shiftright("_mid", _POSITION_BITS)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

@@ -3,30 +3,45 @@
 Jobs that need somewhere to write (checkpoints, saved models, the folders of a
 demo run) use a folder under the cluster's shared checkpoint directory, read
 from the session (``spark.checkpoint.dir``). A machine-local temporary folder
-would vanish with its executor.
+would vanish with its executor, so one is only created for a local-mode session
+that has no checkpoint directory configured.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint directory; raises when none is configured."""
-    loc = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint directory.
+
+    Uses the directory already set on the context, else ``spark.checkpoint.dir``;
+    a local-mode session with neither gets a fresh folder under the system
+    temporary directory. A cluster session with neither is an error.
+    """
+    sc = spark.sparkContext
+    loc = sc.getCheckpointDir()
     if not loc:
-        loc = spark.conf.get("spark.checkpoint.dir", None)
-        if loc:
-            spark.sparkContext.setCheckpointDir(loc)
-            loc = spark.sparkContext.getCheckpointDir()
-    if not loc:
-        raise RuntimeError(
-            "no shared checkpoint directory: set spark.checkpoint.dir on the session")
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if not conf and sc.master.startswith("local"):
+            conf = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
+        if not conf:
+            raise RuntimeError("no shared checkpoint directory: set spark.checkpoint.dir on the session")
+        sc.setCheckpointDir(conf)
+        loc = sc.getCheckpointDir()
     return loc.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint directory and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_location(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint directory."""
     return f"{checkpoint_root(spark)}/wardlake/{job}/{uuid.uuid4().hex}"
