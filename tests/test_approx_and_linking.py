@@ -78,3 +78,17 @@ def test_master_patient_index_brute_force(spark, data_dir):
            reports.master_patient_index(spark, root).collect()}
     assert got == expected
     assert any(size > 1 for _, size in got.values())
+
+
+def test_stratified_claim_sample(spark, data_dir):
+    import math
+    root = f"{data_dir}/sf0.1"
+    claims = spark.read.parquet(f"{root}/claims.parquet")
+    sample = reports.stratified_claim_sample(spark, root, seed=11, fraction=0.01)
+    n = dict(claims.groupBy("insurance_provider").count().collect())
+    k = dict(sample.groupBy("insurance_provider").count().collect())
+    for insurer, total in n.items():
+        assert abs(k.get(insurer, 0) - total * 0.01) <= 4 * math.sqrt(total * 0.01) + 1, insurer
+    assert sorted(map(tuple, sample.collect())) == sorted(
+        map(tuple, reports.stratified_claim_sample(spark, root, seed=11, fraction=0.01).collect()))
+    assert sample.exceptAll(claims).count() == 0

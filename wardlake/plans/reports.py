@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators import (
-    adjudication, costs, diagnoses as dx, los as los_ops, quality, readmissions, staging, stays as st,
+    adjudication, costs, diagnoses as dx, los as los_ops, quality, readmissions, sampling, staging, stays as st,
     timeline,
 )
 from wardlake.operators.patients import master_patient_index as _mpi
@@ -240,3 +240,7 @@ def duplicate_encounter_report(spark: SparkSession, root: str) -> DataFrame:
 
 def master_patient_index(spark: SparkSession, root: str) -> DataFrame:
     return _mpi(raw(spark, root, "patients"))
+
+
+def stratified_claim_sample(spark: SparkSession, root: str, seed: int = 42, fraction: float = 0.01) -> DataFrame:
+    return sampling.stratified_claim_sample(raw(spark, root, "claims"), seed, fraction)
