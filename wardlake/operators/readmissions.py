@@ -21,11 +21,10 @@ def readmission_rate_by_diagnosis(risk: DataFrame, diagnoses: DataFrame) -> Data
     return agg.withColumn("readmission_rate", F.col("readmissions") / F.col("encounters"))
 
 
-def readmission_rate_by_provider(risk: DataFrame, staged: DataFrame, providers: DataFrame) -> DataFrame:
-    """Readmission counts and rate per attending provider of the returning stay."""
-    rows = risk.select("encounter_id", "is_30_day_readmission").join(
-        staged.select("encounter_id", "attending_provider_id"), "encounter_id")
-    agg = rows.groupBy("attending_provider_id").agg(
+def readmission_rate_by_provider(facts: DataFrame, providers: DataFrame) -> DataFrame:
+    """Readmission counts and rate per attending provider of the returning stay,
+    from the per-stay facts (``stays.stay_facts``)."""
+    agg = facts.groupBy("attending_provider_id").agg(
         F.count(F.lit(1)).alias("encounters"),
         F.count_if(F.col("is_30_day_readmission")).alias("readmissions"))
     roster = providers.select(F.col("provider_id").alias("attending_provider_id"), "specialty", "department")
@@ -54,21 +53,17 @@ def readmission_same_diagnosis(risk: DataFrame, diagnoses: DataFrame,
         F.min("icd10_code").alias("shared_code"), F.count(F.lit(1)).alias("shared_codes"))
 
 
-def provider_scorecard(providers: DataFrame, risk: DataFrame, los: DataFrame,
-                       staged: DataFrame, claims: DataFrame) -> DataFrame:
+def provider_scorecard(providers: DataFrame, facts: DataFrame, claims: DataFrame) -> DataFrame:
     """Per roster provider: stays, readmissions, mean length of stay, claims and
-    denials. Stays and claims are aggregated per provider before meeting the
-    roster, which is a dimension table."""
-    stays = staged.select("encounter_id", "attending_provider_id").join(
-        risk.select("encounter_id", "is_30_day_readmission"), "encounter_id").join(
-        los.select("encounter_id", "length_of_stay_days"), "encounter_id")
-    per_stay = stays.groupBy("attending_provider_id").agg(
+    denials. Stays (``stays.stay_facts``) and claims are aggregated per provider
+    before meeting the roster, which is a dimension table."""
+    per_stay = facts.groupBy("attending_provider_id").agg(
         F.count(F.lit(1)).alias("stays"),
         F.count_if(F.col("is_30_day_readmission")).alias("readmissions"),
         round_half_up_mean(F.sum("length_of_stay_days"), F.count("length_of_stay_days"), 1).alias("avg_los_days"),
     )
     billed = claims.select("encounter_id", "claim_status").join(
-        staged.select("encounter_id", "attending_provider_id"), "encounter_id")
+        facts.select("encounter_id", "attending_provider_id"), "encounter_id")
     per_claim = billed.groupBy("attending_provider_id").agg(
         F.count(F.lit(1)).alias("claims"), F.count_if(F.col("claim_status") == "Denied").alias("denied_claims"))
     roster = providers.select("provider_id", "specialty", "department")

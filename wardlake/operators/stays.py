@@ -14,18 +14,24 @@ from wardlake.operators.sequence import previous_in_sequence
 
 
 
-def length_of_stay(staged: DataFrame) -> DataFrame:
-    """Discharge parsed as a date and whole days in hospital per staged stay.
+LOS_COLUMNS = ("encounter_id", "patient_id", "admission_type", "admission_date", "discharge_date",
+               "length_of_stay_days")
+RISK_COLUMNS = ("encounter_id", "patient_id", "admission_date", "discharge_date", "prev_discharge_date",
+                "days_since_prev_discharge", "is_30_day_readmission")
 
-    Same-day stays are 0, discharge before admission is negative and an open or
-    undated stay is NULL.
-    """
+
+def stay_lengths(staged: DataFrame) -> DataFrame:
+    """Every staged column, with the discharge text parsed as a date and whole
+    days in hospital added. Same-day stays are 0, discharge before admission is
+    negative and an open or undated stay is NULL."""
     discharge = iso_date("discharge_date")
-    return staged.select(
-        "encounter_id", "patient_id", "admission_type", "admission_date",
-        discharge.alias("discharge_date"),
-        F.datediff(discharge, F.col("admission_date")).alias("length_of_stay_days"),
-    )
+    return staged.withColumn("discharge_date", discharge).withColumn(
+        "length_of_stay_days", F.datediff(F.col("discharge_date"), F.col("admission_date")))
+
+
+def length_of_stay(staged: DataFrame) -> DataFrame:
+    """Length of stay per staged encounter (the length-of-stay columns only)."""
+    return stay_lengths(staged).select(*LOS_COLUMNS)
 
 
 def completed_stays(los: DataFrame) -> DataFrame:
@@ -55,6 +61,23 @@ def readmission_flag(gap: str = "days_since_prev_discharge", max_days: int = 30)
     return F.coalesce(F.col(gap) <= F.lit(max_days), F.lit(False))
 
 
+def stay_facts(staged: DataFrame, max_days: int = 30, hot_key_rows: int | None = None) -> DataFrame:
+    """Every staged stay with its length of stay and readmission chain in one pass.
+
+    Carries all staged columns (provider, type, disposition) next to the parsed
+    discharge date, length of stay, previous discharge, gap and 30-day flag, so
+    reports needing several of them read one frame: one de-duplication, one
+    patient-ordered pass, and no joins between frames derived from the same stays.
+    """
+    lengths = stay_lengths(staged)
+    prev = previous_in_sequence(
+        lengths, key="patient_id", order=["admission_date", "encounter_id"],
+        carry={"discharge_date": "prev_discharge_date"}, hot_key_rows=hot_key_rows,
+    )
+    return readmission_gap(prev).withColumn(
+        "is_30_day_readmission", readmission_flag(max_days=max_days))
+
+
 def readmission_risk(staged: DataFrame, max_days: int = 30,
                      hot_key_rows: int | None = None) -> DataFrame:
     """Per staged encounter: previous discharge, gap and the 30-day flag.
@@ -62,12 +85,7 @@ def readmission_risk(staged: DataFrame, max_days: int = 30,
     A rule, not a risk model: the flag marks the returning stay and nothing
     (admission type, disposition, overlap) is excluded.
     """
-    gap = readmission_gap(previous_discharge(staged, hot_key_rows=hot_key_rows))
-    return gap.select(
-        "encounter_id", "patient_id", "admission_date", "discharge_date",
-        "prev_discharge_date", "days_since_prev_discharge",
-        readmission_flag(max_days=max_days).alias("is_30_day_readmission"),
-    )
+    return stay_facts(staged, max_days, hot_key_rows).select(*RISK_COLUMNS)
 
 
 def readmissions_only(risk: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ instead of scanning each table a second time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,14 @@ _STAGERS = {
 }
 
 
+def _together(tasks: dict) -> dict:
+    """Run independent Spark jobs at the same time (one driver thread each) and
+    return their results by name; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _counted_write(df: DataFrame, path: str, **extra) -> dict:
     """Write ``df`` to ``path`` and return its row count (plus ``extra`` metrics)
     measured during the write."""
@@ -50,13 +60,17 @@ def stage_raw_tables(spark: SparkSession, raw_root: str, staging_root: str | Non
     """
     staging_root = staging_root or work_location(spark, "staging")
     distinct_locations(raw=raw_root, staging=staging_root)
-    rows = []
-    for table in STAGED_TABLES:
-        src_obs = Observation()
-        src = read_raw(spark, raw_root, table).observe(src_obs, F.count(F.lit(1)).alias("row_count"))
-        written = _counted_write(_STAGERS[table](src), table_path(staging_root, table))
-        rows += [("raw", table, src_obs.get["row_count"]), ("staging", table, written["row_count"])]
-    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+
+    def stage(table: str):
+        def run():
+            src_obs = Observation()
+            src = read_raw(spark, raw_root, table).observe(src_obs, F.count(F.lit(1)).alias("row_count"))
+            written = _counted_write(_STAGERS[table](src), table_path(staging_root, table))
+            return [("raw", table, src_obs.get["row_count"]), ("staging", table, written["row_count"])]
+        return run
+
+    done = _together({table: stage(table) for table in STAGED_TABLES})
+    return spark.createDataFrame([row for table in STAGED_TABLES for row in done[table]], AUDIT_SCHEMA)
 
 
 def build_curated_marts(spark: SparkSession, staging_root: str, curated_root: str | None = None) -> DataFrame:
@@ -70,14 +84,19 @@ def build_curated_marts(spark: SparkSession, staging_root: str, curated_root: st
     encounters = read_table(spark, staging_root, "encounters")
     claims = read_table(spark, staging_root, "claims")
     diagnoses = read_table(spark, staging_root, "diagnoses")
-    rows = [("staging", name, df.count()) for name, df in
-            (("encounters", encounters), ("claims", claims), ("diagnoses", diagnoses))]
-
-    risk = _counted_write(readmission_risk(encounters), table_path(curated_root, "readmission_risk"),
-                          flagged=F.count_if(F.col("is_30_day_readmission")))
-    cost = _counted_write(claims_cost_summary(claims, diagnoses), table_path(curated_root, "claims_cost_summary"))
-    los = _counted_write(los_by_diagnosis(length_of_stay(encounters), diagnoses),
-                         table_path(curated_root, "los_by_diagnosis"))
+    done = _together({
+        "encounters": encounters.count,
+        "claims": claims.count,
+        "diagnoses": diagnoses.count,
+        "risk": lambda: _counted_write(readmission_risk(encounters), table_path(curated_root, "readmission_risk"),
+                                       flagged=F.count_if(F.col("is_30_day_readmission"))),
+        "cost": lambda: _counted_write(claims_cost_summary(claims, diagnoses),
+                                       table_path(curated_root, "claims_cost_summary")),
+        "los": lambda: _counted_write(los_by_diagnosis(length_of_stay(encounters), diagnoses),
+                                      table_path(curated_root, "los_by_diagnosis")),
+    })
+    risk, cost, los = done["risk"], done["cost"], done["los"]
+    rows = [("staging", name, done[name]) for name in ("encounters", "claims", "diagnoses")]
     rows += [
         ("curated", "readmission_risk", risk["row_count"]),
         ("curated", "claims_cost_summary", cost["row_count"]),

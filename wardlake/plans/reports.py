@@ -88,8 +88,7 @@ def daily_inpatient_census(spark: SparkSession, root: str, start: str = "2024-01
 
 
 def open_stays_report(spark: SparkSession, root: str, as_of: str = "2026-01-01") -> DataFrame:
-    staged = staged_encounters(spark, root)
-    return timeline.open_stays_report(st.length_of_stay(staged), staged, as_of)
+    return timeline.open_stays_report(st.stay_lengths(staged_encounters(spark, root)), as_of)
 
 
 def patient_utilization_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +104,8 @@ def readmission_rate_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readmission_rate_by_provider(spark: SparkSession, root: str) -> DataFrame:
-    staged = staged_encounters(spark, root)
     return readmissions.readmission_rate_by_provider(
-        st.readmission_risk(staged), staged, raw(spark, root, "providers"))
+        st.stay_facts(staged_encounters(spark, root)), raw(spark, root, "providers"))
 
 
 def readmission_same_diagnosis(spark: SparkSession, root: str) -> DataFrame:
@@ -115,10 +113,8 @@ def readmission_same_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def provider_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    staged = staged_encounters(spark, root)
     return readmissions.provider_scorecard(
-        raw(spark, root, "providers"), st.readmission_risk(staged), st.length_of_stay(staged), staged,
-        raw(spark, root, "claims"))
+        raw(spark, root, "providers"), st.stay_facts(staged_encounters(spark, root)), raw(spark, root, "claims"))
 
 
 # -- diagnoses ------------------------------------------------------------------------------------
