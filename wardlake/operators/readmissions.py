@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import round_half_up_mean
 from wardlake.operators.diagnoses import primary_diagnoses
-from wardlake.operators.sequence import previous_in_sequence
 
 
 def readmission_rate_by_diagnosis(risk: DataFrame, diagnoses: DataFrame) -> DataFrame:
@@ -33,18 +32,14 @@ def readmission_rate_by_provider(facts: DataFrame, providers: DataFrame) -> Data
         (F.col("readmissions") / F.col("encounters")).alias("readmission_rate"))
 
 
-def readmission_same_diagnosis(risk: DataFrame, diagnoses: DataFrame,
-                               hot_key_rows: int | None = None) -> DataFrame:
+def readmission_same_diagnosis(facts: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Flagged stays sharing a primary code with the stay just before them.
 
-    The previous stay comes from the same ordered lookup as the readmission flag;
-    the shared codes are an equi-join on (previous stay, code), never a product.
+    The previous stay's id comes from the same ordered pass as the flag
+    (``stays.stay_facts``); the shared codes are an equi-join on (previous stay,
+    code), never a product.
     """
-    chain = previous_in_sequence(
-        risk.select("encounter_id", "patient_id", "admission_date", "is_30_day_readmission"),
-        key="patient_id", order=["admission_date", "encounter_id"],
-        carry={"encounter_id": "prev_encounter_id"}, hot_key_rows=hot_key_rows,
-    ).filter(F.col("is_30_day_readmission") & F.col("prev_encounter_id").isNotNull())
+    chain = facts.filter(F.col("is_30_day_readmission") & F.col("prev_encounter_id").isNotNull())
     codes = primary_diagnoses(diagnoses).select("encounter_id", "icd10_code").distinct()
     mine = chain.select("encounter_id", "patient_id", "prev_encounter_id").join(codes, "encounter_id")
     theirs = codes.select(F.col("encounter_id").alias("prev_encounter_id"), "icd10_code")

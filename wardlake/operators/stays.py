@@ -65,14 +65,16 @@ def stay_facts(staged: DataFrame, max_days: int = 30, hot_key_rows: int | None =
     """Every staged stay with its length of stay and readmission chain in one pass.
 
     Carries all staged columns (provider, type, disposition) next to the parsed
-    discharge date, length of stay, previous discharge, gap and 30-day flag, so
+    discharge date, length of stay, previous stay's id and discharge, gap and
+    30-day flag, so
     reports needing several of them read one frame: one de-duplication, one
     patient-ordered pass, and no joins between frames derived from the same stays.
     """
     lengths = stay_lengths(staged)
     prev = previous_in_sequence(
         lengths, key="patient_id", order=["admission_date", "encounter_id"],
-        carry={"discharge_date": "prev_discharge_date"}, hot_key_rows=hot_key_rows,
+        carry={"discharge_date": "prev_discharge_date", "encounter_id": "prev_encounter_id"},
+        hot_key_rows=hot_key_rows,
     )
     return readmission_gap(prev).withColumn(
         "is_30_day_readmission", readmission_flag(max_days=max_days))

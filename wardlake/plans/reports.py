@@ -109,7 +109,8 @@ def readmission_rate_by_provider(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readmission_same_diagnosis(spark: SparkSession, root: str) -> DataFrame:
-    return readmissions.readmission_same_diagnosis(risk(spark, root), raw(spark, root, "diagnoses"))
+    return readmissions.readmission_same_diagnosis(
+        st.stay_facts(staged_encounters(spark, root)), raw(spark, root, "diagnoses"))
 
 
 def provider_scorecard(spark: SparkSession, root: str) -> DataFrame:
