@@ -57,3 +57,10 @@ def test_previous_in_sequence_first_row_is_null(spark):
     for hot in (None, 1):
         rows = {(r.k, r.o): r.pv for r in previous_in_sequence(df, "k", ["o"], {"v": "pv"}, hot).collect()}
         assert rows == {(1, 1): None, (1, 2): 10, (2, 1): None, (None, 1): None}
+
+
+def test_claim_status_history_hot_path(spark, data_dir):
+    from wardlake.operators.adjudication import claim_status_history
+    claims = spark.read.parquet(f"{data_dir}/odd/claims.parquet")
+    updates = spark.read.parquet(f"{data_dir}/odd/claim_updates.parquet")
+    assert _rows(claim_status_history(claims, updates)) == _rows(claim_status_history(claims, updates, hot_key_rows=1))

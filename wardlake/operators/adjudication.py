@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import utc_date
 from wardlake.functions.numbers import amount
 from wardlake.operators.diagnoses import typed_claims
+from wardlake.operators.sequence import previous_in_sequence
 
 
 def utc_timestamp(text: str) -> Column:
@@ -99,3 +100,23 @@ def claim_settlement_lag(claims: DataFrame, updates: DataFrame, los: DataFrame)
         "claim_id", "insurance_provider", "first_settled_at", "discharge_date",
         F.datediff(utc_date("first_settled_at"), F.col("discharge_date")).alias("lag_days"),
     )
+
+
+def claim_status_history(claims: DataFrame, updates: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+    """Validity intervals of each known claim's adjudication states.
+
+    One row per distinct message of a known claim, in (updated_at, update_id)
+    order: the state holds from its updated_at until the next message's
+    updated_at (``valid_to`` NULL and ``is_current`` true for the latest). The
+    next message comes from the hot-key safe ordered lookup run in reverse order,
+    so a claim with very many messages is still spread over tasks.
+    """
+    msgs = distinct_messages(updates).join(claims.select("claim_id"), "claim_id", "left_semi").select(
+        "claim_id", "update_id", "claim_status", amount("allowed_amount").alias("allowed_amount"),
+        amount("paid_amount").alias("paid_amount"), "updated_at")
+    nxt = previous_in_sequence(
+        msgs, key="claim_id", order=[F.col("updated_at").desc(), F.col("update_id").desc()],
+        carry={"updated_at": "valid_to"}, hot_key_rows=hot_key_rows)
+    return nxt.select("claim_id", "update_id", "claim_status", "allowed_amount", "paid_amount",
+                      F.col("updated_at").alias("valid_from"), "valid_to",
+                      F.col("valid_to").isNull().alias("is_current"))

@@ -391,6 +391,14 @@ SELECT c.claim_id, c.encounter_id, c.patient_id, c.billed_amount,
        c.insurance_provider, lm.update_id AS last_update_id, lm.updated_at AS last_updated_at
 FROM typed_claims c LEFT JOIN lm USING (claim_id)""".replace("\n, m", ", m", 1))
 
+CLAIM_STATUS_HISTORY = """
+WITH m AS (SELECT DISTINCT * FROM claim_updates WHERE claim_id IN (SELECT claim_id FROM claims))
+SELECT claim_id, update_id, claim_status, TRY_CAST(allowed_amount AS DECIMAL(12,2)) AS allowed_amount,
+       TRY_CAST(paid_amount AS DECIMAL(12,2)) AS paid_amount, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY claim_id ORDER BY updated_at, update_id) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY claim_id ORDER BY updated_at, update_id) IS NULL AS is_current
+FROM m"""
+
 STREAM_CLAIM_STATUS_LATEST = """
 WITH m AS (SELECT DISTINCT * FROM claim_updates)
 SELECT claim_id, arg_max(update_id, (updated_at, update_id)) AS update_id,

@@ -3,7 +3,8 @@
 Each job replaces its output tables (overwrite), so a job stopped part way is
 repaired by running it again, and a second run stores the same tables. Row
 counts of written tables are taken while writing, with ``DataFrame.observe``,
-instead of scanning each table a second time.
+instead of scanning each table a second time; raw inputs are counted from
+Parquet footers. Independent tables of one phase are written concurrently.
 """
 
 from __future__ import annotations
@@ -43,7 +44,11 @@ def _together(tasks: dict) -> dict:
 
 def _counted_write(df: DataFrame, path: str, **extra) -> dict:
     """Write ``df`` to ``path`` and return its row count (plus ``extra`` metrics)
-    measured during the write."""
+    measured during the write.
+
+    The metrics are observed on the written rows, which sit in the write's result
+    stage, so a retried task or stage never adds its rows twice.
+    """
     obs = Observation()
     metrics = [F.count(F.lit(1)).alias("row_count"), *[c.alias(n) for n, c in extra.items()]]
     write_parquet(df.observe(obs, *metrics), path)
@@ -63,10 +68,9 @@ def stage_raw_tables(spark: SparkSession, raw_root: str, staging_root: str | Non
 
     def stage(table: str):
         def run():
-            src_obs = Observation()
-            src = read_raw(spark, raw_root, table).observe(src_obs, F.count(F.lit(1)).alias("row_count"))
+            src = read_raw(spark, raw_root, table)
             written = _counted_write(_STAGERS[table](src), table_path(staging_root, table))
-            return [("raw", table, src_obs.get["row_count"]), ("staging", table, written["row_count"])]
+            return [("raw", table, src.count()), ("staging", table, written["row_count"])]
         return run
 
     done = _together({table: stage(table) for table in STAGED_TABLES})

@@ -214,6 +214,10 @@ def claim_latest_status_as_of(spark: SparkSession, root: str, as_of: str = "2025
         raw(spark, root, "claims"), raw(spark, root, "claim_updates"), as_of)
 
 
+def claim_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return adjudication.claim_status_history(raw(spark, root, "claims"), raw(spark, root, "claim_updates"))
+
+
 def claim_settlement_lag(spark: SparkSession, root: str) -> DataFrame:
     return adjudication.claim_settlement_lag(
         raw(spark, root, "claims"), raw(spark, root, "claim_updates"), stays(spark, root))
