@@ -64,3 +64,16 @@ def test_claim_status_history_hot_path(spark, data_dir):
     claims = spark.read.parquet(f"{data_dir}/odd/claims.parquet")
     updates = spark.read.parquet(f"{data_dir}/odd/claim_updates.parquet")
     assert _rows(claim_status_history(claims, updates)) == _rows(claim_status_history(claims, updates, hot_key_rows=1))
+
+
+def test_session_threshold(spark, data_dir):
+    from wardlake.operators.sequence import HOT_KEY_ROWS_CONF, hot_key_threshold
+    staged = staged_encounters(spark, f"{data_dir}/odd")
+    spark.conf.set(HOT_KEY_ROWS_CONF, "4")
+    try:
+        assert hot_key_threshold(staged, None) == 4
+        balanced = readmission_risk(staged)
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+    assert hot_key_threshold(staged, None) > 4
+    assert _rows(balanced) == _rows(readmission_risk(staged))

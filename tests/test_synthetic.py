@@ -110,3 +110,21 @@ def test_open_stays(spark, data_dir, rate):
     assert abs(blanked.count() / staged.count() - rate) < 0.005
     assert out.filter(F.col("discharge_date").isNull() != F.col("discharge_disposition").isNull()).filter(
         F.col("discharge_date").isNull()).count() == 0
+
+
+def test_generated_dataset_runs_through_pipeline(spark, data_dir, scratch):
+    from wardlake.plans import pipeline
+    counts = {r.table_name: r.row_count for r in synthesis.generate_hospital_dataset(
+        spark, f"{data_dir}/sf0.001", location=f"{scratch}/raw").collect()}
+    assert counts["providers"] == 40 and counts["encounters"] > counts["patients"]
+    audit = {(r.zone, r.table_name): r.row_count for r in pipeline.refresh_raw_to_curated(
+        spark, f"{scratch}/raw", f"{scratch}/staging", f"{scratch}/curated").collect()}
+    enc = spark.read.parquet(f"{scratch}/raw/encounters.parquet")
+    assert audit[("staging", "encounters")] == enc.select("encounter_id").distinct().count()
+    assert audit[("staging", "claims")] == counts["claims"]
+    # every generated admission date parses: 10% are month-first, none are broken
+    staged = spark.read.parquet(f"{scratch}/staging/encounters.parquet")
+    assert staged.filter(F.col("admission_date").isNull()).count() == 0
+    month_first = enc.filter(F.col("admission_date").contains("/")).count() / enc.count()
+    assert 0.05 < month_first < 0.15
+    assert audit[("curated", "claims_cost_summary")] <= 11 * 6

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from wardlake.sources.scratch import reliable_checkpoint
 
-# A key with more rows than this is processed on the balanced path.
+# A key with more rows than this is processed on the balanced path; a session can
+# set its own bound with the ``spark.wardlake.hotKeyRows`` configuration.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
+HOT_KEY_ROWS_CONF = "spark.wardlake.hotKeyRows"
 # Hot keys are sent to executors as a literal list; past this many, a semi-join is used.
 _MAX_LITERAL_KEYS = 10_000
 _POSITION_BITS = 33  # monotonically_increasing_id: partition index above, position below
@@ -47,6 +49,14 @@ def with_dense_ids(df: DataFrame, name: str, order: list[str | Column]) -> DataF
     return numbered.withColumn(name, F.col("_offset") + pos + 1).drop("_mid", "_part", "_offset")
 
 
+def hot_key_threshold(df: DataFrame, hot_key_rows: int | None) -> int:
+    """The explicit bound, else the session's configured bound, else the default."""
+    if hot_key_rows is not None:
+        return hot_key_rows
+    configured = df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, None)
+    return int(configured) if configured else DEFAULT_HOT_KEY_ROWS
+
+
 def hot_keys(df: DataFrame, key: str, threshold: int) -> list:
     """Keys holding more than ``threshold`` rows (at most rows/threshold of them).
 
@@ -93,7 +103,7 @@ def previous_in_sequence(df: DataFrame, key: str, order: list[str], carry: dict[
     ``carry`` maps source column -> output column. The first row of a key gets
     NULLs. Keys with more than ``hot_key_rows`` rows take the balanced path.
     """
-    threshold = DEFAULT_HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    threshold = hot_key_threshold(df, hot_key_rows)
     hot = hot_keys(df, key, threshold)
     if not hot:
         return _previous_by_window(df, key, order, carry)
@@ -144,7 +154,7 @@ def running_in_sequence(df: DataFrame, key: str, order: list[str], value: str, o
     them) supply the carry from earlier chunks, so no task sees more than one
     chunk of a key.
     """
-    threshold = DEFAULT_HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    threshold = hot_key_threshold(df, hot_key_rows)
     hot = hot_keys(df, key, threshold)
     if not hot:
         return _running_by_window(df, key, order, value, out, func, exclusive)
