@@ -128,3 +128,15 @@ def test_generated_dataset_runs_through_pipeline(spark, data_dir, scratch):
     month_first = enc.filter(F.col("admission_date").contains("/")).count() / enc.count()
     assert 0.05 < month_first < 0.15
     assert audit[("curated", "claims_cost_summary")] <= 11 * 6
+
+
+def test_empty_inputs_give_empty_tables(spark):
+    from wardlake.schemas import ENCOUNTERS
+    empty = spark.createDataFrame([], ENCOUNTERS)
+    assert syn.generate_claims(empty).count() == 0
+    assert syn.generate_diagnoses(empty).columns == ["diagnosis_id", "encounter_id", "icd10_code", "description",
+                                                    "is_primary"]
+    assert syn.shuffle_rows(empty).count() == 0
+    assert syn.generate_patients(spark, 0).count() == 0
+    pats = syn.generate_patients(spark, 25, seed=5)
+    assert pats.count() == 25 and pats.filter(F.length("zip_code") != 5).count() == 0

@@ -52,10 +52,12 @@ def with_copy_numbers(df: DataFrame, name: str = "_copy", chunk_rows: int = _COP
     return spread.select(*cols, F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias(name))
 
 
-def generate_patients(spark: SparkSession, patient_ids: DataFrame, *, seed: int = 42,
+def generate_patients(spark: SparkSession, patient_ids: DataFrame | int, *, seed: int = 42,
                       as_of: str = "2026-01-01") -> DataFrame:
-    """Patient rows for the given ids: invented name and address, age 0-95,
-    gender, insurer."""
+    """Patient rows for the given ids (a DataFrame with patient_id, or a count n
+    for ids 1..n): invented name and address, age 0-95, gender, insurer."""
+    if isinstance(patient_ids, int):
+        patient_ids = spark.range(1, patient_ids + 1).select(F.col("id").alias("patient_id"))
     pid = F.col("patient_id")
 
     def draw(tag, n):
