@@ -77,3 +77,13 @@ def test_session_threshold(spark, data_dir):
         spark.conf.unset(HOT_KEY_ROWS_CONF)
     assert hot_key_threshold(staged, None) > 4
     assert _rows(balanced) == _rows(readmission_risk(staged))
+
+
+def test_null_key_is_a_group_on_both_paths(spark):
+    df = spark.createDataFrame([(None, 1, 10), (None, 2, 20), (None, 3, 30), (5, 1, 40), (5, 2, 50)],
+                               "k long, o long, v long")
+    for hot in (None, 1):
+        prev = {(r.k, r.o): r.pv for r in previous_in_sequence(df, "k", ["o"], {"v": "pv"}, hot).collect()}
+        assert prev == {(None, 1): None, (None, 2): 10, (None, 3): 20, (5, 1): None, (5, 2): 40}
+        run = {(r.k, r.o): r.s for r in running_in_sequence(df, "k", ["o"], "v", "s", hot_key_rows=hot).collect()}
+        assert run == {(None, 1): 10, (None, 2): 30, (None, 3): 60, (5, 1): 40, (5, 2): 90}

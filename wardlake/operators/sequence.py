@@ -69,11 +69,16 @@ def hot_keys(df: DataFrame, key: str, threshold: int) -> list:
 
 def _split_hot(df: DataFrame, key: str, hot: list, threshold: int) -> tuple[DataFrame, DataFrame]:
     if len(hot) <= _MAX_LITERAL_KEYS:
-        is_hot = F.col(key).isin(hot)
-        return df.filter(~is_hot | F.col(key).isNull()), df.filter(is_hot)
+        known = [k for k in hot if k is not None]
+        is_hot = F.col(key).isin(known) if known else F.lit(False)
+        if len(known) < len(hot):  # the NULL key is itself hot
+            is_hot = is_hot | F.col(key).isNull()
+        is_hot = F.coalesce(is_hot, F.lit(False))
+        return df.filter(~is_hot), df.filter(is_hot)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot_df = counts.filter(F.col("_n") > threshold).select(key)
-    return df.join(hot_df, key, "left_anti"), df.join(hot_df, key, "left_semi")
+    on = df[key].eqNullSafe(hot_df[key])
+    return df.join(hot_df, on, "left_anti"), df.join(hot_df, on, "left_semi")
 
 
 def _previous_by_window(df: DataFrame, key: str, order: list, carry: dict[str, str]) -> DataFrame:
@@ -84,11 +89,11 @@ def _previous_by_window(df: DataFrame, key: str, order: list, carry: dict[str, s
 def _previous_by_row_ids(df: DataFrame, key: str, order: list, carry: dict[str, str]) -> DataFrame:
     ids = with_dense_ids(df, "_rid", [key, *order])
     prev = ids.select(
-        (F.col("_rid") + 1).alias("_rid"), F.col(key).alias("_prev_key"),
+        (F.col("_rid") + 1).alias("_rid"), F.col("_rid").alias("_prev_rid"), F.col(key).alias("_prev_key"),
         *[F.col(src).alias(f"_prev_{dst}") for src, dst in carry.items()],
     )
     joined = ids.join(prev, "_rid", "left")
-    same = F.col("_prev_key") == F.col(key)
+    same = F.col("_prev_key").eqNullSafe(F.col(key)) & F.col("_prev_rid").isNotNull()
     return joined.select(
         *df.columns,
         *[F.when(same, F.col(f"_prev_{dst}")).alias(dst) for dst in carry.values()],
@@ -139,7 +144,9 @@ def _running_by_chunks(df: DataFrame, key: str, order: list, value: str, out: st
     totals = ids.groupBy(key, "_chunk").agg(_RUNNING[func](value).alias("_total"))
     w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(key, "_chunk", _RUNNING[func]("_total").over(w).alias("_before"))
-    joined = inner.join(prefix, [key, "_chunk"], "left")
+    prefix = prefix.withColumnRenamed(key, "_pkey").withColumnRenamed("_chunk", "_pchunk")
+    on = inner[key].eqNullSafe(prefix["_pkey"]) & (inner["_chunk"] == prefix["_pchunk"])
+    joined = inner.join(prefix, on, "left")
     return joined.select(*df.columns, _combine(func, F.col("_before"), F.col("_within")).alias(out))
 
 
