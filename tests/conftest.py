@@ -24,6 +24,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoint")
                .config("spark.local.dir", f"{scratch}/local")
+               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

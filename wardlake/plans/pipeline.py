@@ -20,7 +20,7 @@ from wardlake.operators.staging import stage_encounters, stage_passthrough, stag
 from wardlake.operators.stays import length_of_stay, readmission_risk
 from wardlake.schemas import STAGED_TABLES
 from wardlake.sources.scratch import work_location
-from wardlake.sources.tables import distinct_locations, read_raw, read_table, table_path, write_parquet
+from wardlake.sources.tables import distinct_locations, read_raw, read_table, write_table
 
 AUDIT_SCHEMA = "zone string, table_name string, row_count bigint"
 CURATED_MARTS = ("readmission_risk", "claims_cost_summary", "los_by_diagnosis")
@@ -42,26 +42,35 @@ def _together(tasks: dict) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
-def _counted_write(df: DataFrame, path: str, **extra) -> dict:
-    """Write ``df`` to ``path`` and return its row count (plus ``extra`` metrics)
-    measured during the write.
+# Staged tables joined on encounter_id by the curated marts; in a catalog zone they
+# are bucketed on it so those joins need no shuffle.
+ENCOUNTER_KEYED = ("encounters", "diagnoses", "claims")
+
+
+def _counted_write(df: DataFrame, zone: str, table: str, bucket_by: str | None = None,
+                   buckets: int | None = None, **extra) -> dict:
+    """Write ``df`` as ``table`` of ``zone`` and return its row count (plus
+    ``extra`` metrics) measured during the write.
 
     The metrics are observed on the written rows, which sit in the write's result
     stage, so a retried task or stage never adds its rows twice.
     """
     obs = Observation()
     metrics = [F.count(F.lit(1)).alias("row_count"), *[c.alias(n) for n, c in extra.items()]]
-    write_parquet(df.observe(obs, *metrics), path)
+    write_table(df.observe(obs, *metrics), zone, table, bucket_by, buckets)
     return obs.get
 
 
-def stage_raw_tables(spark: SparkSession, raw_root: str, staging_root: str | None = None) -> DataFrame:
+def stage_raw_tables(spark: SparkSession, raw_root: str, staging_root: str | None = None,
+                     buckets: int | None = None) -> DataFrame:
     """Clean the five raw tables into staged Parquet tables.
 
     Patients keep zip_code as text; encounters get one row per encounter_id and a
     parsed admission date placed last; providers, diagnoses and claims are copied
-    unchanged. Returns (zone, table_name, row_count) for the raw inputs and the
-    staged outputs.
+    unchanged. When the staging zone is a catalog database, encounters, diagnoses
+    and claims are bucketed on encounter_id (``buckets`` buckets, default the
+    shuffle partition count). Returns (zone, table_name, row_count) for the raw
+    inputs and the staged outputs.
     """
     staging_root = staging_root or work_location(spark, "staging")
     distinct_locations(raw=raw_root, staging=staging_root)
@@ -69,7 +78,8 @@ def stage_raw_tables(spark: SparkSession, raw_root: str, staging_root: str | Non
     def stage(table: str):
         def run():
             src = read_raw(spark, raw_root, table)
-            written = _counted_write(_STAGERS[table](src), table_path(staging_root, table))
+            key = "encounter_id" if table in ENCOUNTER_KEYED else None
+            written = _counted_write(_STAGERS[table](src), staging_root, table, key, buckets)
             return [("raw", table, src.count()), ("staging", table, written["row_count"])]
         return run
 
@@ -92,12 +102,11 @@ def build_curated_marts(spark: SparkSession, staging_root: str, curated_root: st
         "encounters": encounters.count,
         "claims": claims.count,
         "diagnoses": diagnoses.count,
-        "risk": lambda: _counted_write(readmission_risk(encounters), table_path(curated_root, "readmission_risk"),
+        "risk": lambda: _counted_write(readmission_risk(encounters), curated_root, "readmission_risk",
                                        flagged=F.count_if(F.col("is_30_day_readmission"))),
-        "cost": lambda: _counted_write(claims_cost_summary(claims, diagnoses),
-                                       table_path(curated_root, "claims_cost_summary")),
-        "los": lambda: _counted_write(los_by_diagnosis(length_of_stay(encounters), diagnoses),
-                                      table_path(curated_root, "los_by_diagnosis")),
+        "cost": lambda: _counted_write(claims_cost_summary(claims, diagnoses), curated_root, "claims_cost_summary"),
+        "los": lambda: _counted_write(los_by_diagnosis(length_of_stay(encounters), diagnoses), curated_root,
+                                      "los_by_diagnosis"),
     })
     risk, cost, los = done["risk"], done["cost"], done["los"]
     rows = [("staging", name, done[name]) for name in ("encounters", "claims", "diagnoses")]

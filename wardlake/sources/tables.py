@@ -13,7 +13,8 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def _is_catalog_database(spark: SparkSession, zone: str) -> bool:
+def is_catalog_database(spark: SparkSession, zone: str) -> bool:
+    """True when ``zone`` names a database of the session catalog (not a path)."""
     if "/" in zone or ":" in zone:
         return False
     try:
@@ -29,7 +30,7 @@ def read_table(spark: SparkSession, zone: str, table: str, schema: StructType |
     Rows come back as stored: repeated rows kept, nothing cast, trimmed or filtered.
     With ``schema`` the Parquet read uses the declared schema instead of the footer.
     """
-    if _is_catalog_database(spark, zone):
+    if is_catalog_database(spark, zone):
         return spark.read.table(f"{zone}.{table}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(zone, table))
@@ -57,6 +58,26 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_table(df: DataFrame, zone: str, table: str, bucket_by: str | None = None,
+                buckets: int | None = None) -> None:
+    """Replace ``table`` in a zone.
+
+    In a catalog database the table is saved there; with ``bucket_by`` it is
+    bucketed (and sorted) on that column into ``buckets`` buckets, so later
+    joins and aggregations on the column between tables with the same bucket
+    count read co-located files instead of shuffling. In a path zone the table
+    is plain Parquet at ``<zone>/<table>.parquet``.
+    """
+    if not is_catalog_database(df.sparkSession, zone):
+        write_parquet(df, table_path(zone, table))
+        return
+    writer = df.write.mode("overwrite").format("parquet")
+    if bucket_by:
+        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer = writer.bucketBy(n, bucket_by).sortBy(bucket_by)
+    writer.saveAsTable(f"{zone}.{table}")
+
+
 def distinct_locations(**zones: str) -> None:
     """Refuse zone locations that coincide, so no job overwrites its own input."""
     seen: dict[str, str] = {}
