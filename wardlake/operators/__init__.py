@@ -1,6 +1,9 @@
-"""DataFrame -> DataFrame operators: pure, lazy transformations with no actions.
+"""DataFrame -> DataFrame operators.
 
-Each function takes and returns DataFrames so Catalyst can push filters and
-column pruning through a whole job; only ``wardlake.plans`` and
-``wardlake.streaming`` run actions and write tables.
+Most are lazy transformations that Catalyst plans as a whole, pushing filters
+and column pruning through a job. A few need a small eager step and say so:
+the ordered helpers in ``sequence`` first count rows per key to find hot keys,
+and row numbering, patient linking and k-means checkpoint intermediate tables to
+the shared checkpoint directory. Writing tables is left to ``wardlake.plans``
+and ``wardlake.streaming``.
 """

@@ -12,9 +12,11 @@ from wardlake.schemas import ENCOUNTERS, CLAIM_UPDATES, STAGED_ENCOUNTER_COLUMNS
 
 
 def read_landing(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A landing folder of Parquet files as a stream, with the raw table's declared schema."""
+    """A landing folder of Parquet files as a stream, with the raw table's declared
+    schema. Files in any subfolder count (arrivals are often dated folders), and
+    folder names never become columns."""
     schema = {"encounters": ENCOUNTERS, "claim_updates": CLAIM_UPDATES}[table]
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
