@@ -288,6 +288,24 @@ SELECT age_band, admission_type, count(*) AS stays,
        """ + _mean1("sum(length_of_stay_days)", "count(*)") + """ AS avg_los_days
 FROM c GROUP BY 1, 2""".replace("\n, b", ", b", 1))
 
+PROVIDER_LOS_OUTLIERS = _with("""
+, codes AS (SELECT DISTINCT encounter_id, icd10_code FROM primary_dx WHERE icd10_code IS NOT NULL),
+per AS (SELECT s.attending_provider_id, c.icd10_code, count(*) AS stays,
+               CAST(sum(l.length_of_stay_days) AS HUGEINT) AS s,
+               CAST(sum(CAST(l.length_of_stay_days AS HUGEINT) * l.length_of_stay_days) AS HUGEINT) AS q
+        FROM staged s JOIN los l USING (encounter_id) JOIN codes c USING (encounter_id)
+        WHERE l.length_of_stay_days IS NOT NULL GROUP BY 1, 2),
+tot AS (SELECT icd10_code, CAST(sum(stays) AS HUGEINT) AS cn, CAST(sum(s) AS HUGEINT) AS cs,
+               CAST(sum(q) AS HUGEINT) AS cq FROM per GROUP BY 1),
+z AS (SELECT p.*, t.cn, t.cs, t.cn * t.cq - t.cs * t.cs AS spread,
+             CAST(t.cn * p.s - t.cs * p.stays AS DOUBLE)
+               / sqrt(CAST(p.stays AS DOUBLE) * CAST(t.cn * t.cq - t.cs * t.cs AS DOUBLE)) AS z_score
+      FROM per p JOIN tot t USING (icd10_code))
+SELECT attending_provider_id, icd10_code, stays, """ + _mean1("s", "stays") + """ AS avg_los_days,
+       cn AS code_stays, """ + _mean1("cs", "cn") + """ AS code_avg_los_days, z_score
+FROM z WHERE attending_provider_id IS NOT NULL AND stays >= 5 AND spread > 0 AND z_score >= 3.0"""
+                              .replace("\n, codes", ", codes", 1))
+
 CLAIMS_COST_SUMMARY = _with(f"""
 SELECT icd10_code, description, insurance_provider, {_money('billed_amount')} AS total_billed,
        {_money('allowed_amount')} AS total_allowed, {_money('paid_amount')} AS total_paid

@@ -166,6 +166,12 @@ def los_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     return los_ops.los_by_age_band(stays(spark, root), raw(spark, root, "patients"))
 
 
+def provider_los_outliers(spark: SparkSession, root: str, min_stays: int = 5,
+                          z_threshold: float = 3.0) -> DataFrame:
+    return los_ops.provider_los_outliers(staged_encounters(spark, root), raw(spark, root, "diagnoses"),
+                                         min_stays, z_threshold)
+
+
 # -- claims and costs -------------------------------------------------------------------------------
 
 def claims_cost_summary(spark: SparkSession, root: str) -> DataFrame:
