@@ -140,3 +140,28 @@ def test_empty_inputs_give_empty_tables(spark):
     assert syn.generate_patients(spark, 0).count() == 0
     pats = syn.generate_patients(spark, 25, seed=5)
     assert pats.count() == 25 and pats.filter(F.length("zip_code") != 5).count() == 0
+
+
+def test_gen_patients_one_row_per_id(spark, data_dir):
+    root = f"{data_dir}/odd"
+    pats = synthesis.gen_patients(spark, root).cache()
+    ids = raw(spark, root, "patients").select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
+    assert pats.count() == ids.count() == pats.select("patient_id").distinct().count()
+    assert pats.join(ids, "patient_id", "left_anti").count() == 0
+    age = F.datediff(F.lit("2026-01-01").cast("date"), F.to_date("date_of_birth"))
+    assert pats.filter((age < 0) | (age >= 96 * 365)).count() == 0
+    assert {r[0] for r in pats.select("gender").distinct().collect()} <= {"M", "F"}
+    assert _rows(pats) == _rows(synthesis.gen_patients(spark, root).repartition(5))
+
+
+def test_gen_providers_covers_every_referenced_id(spark, data_dir):
+    root = f"{data_dir}/odd"
+    roster = synthesis.gen_providers(spark, root).cache()
+    attending = raw(spark, root, "encounters").select(F.col("attending_provider_id").alias("provider_id")).filter(
+        F.col("provider_id").isNotNull())
+    listed = raw(spark, root, "providers").select("provider_id").filter(F.col("provider_id").isNotNull())
+    assert attending.unionByName(listed).join(roster, "provider_id", "left_anti").count() == 0
+    assert roster.count() == roster.select("provider_id").distinct().count()
+    assert roster.filter(~F.col("npi_number").rlike("^[0-9]{10}$")).count() == 0
+    counted = syn.generate_providers(spark, 40, seed=7)
+    assert counted.count() == 40 and counted.filter(F.col("provider_id") == "PROV040").count() == 1

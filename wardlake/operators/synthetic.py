@@ -79,16 +79,25 @@ def generate_patients(spark: SparkSession, patient_ids: DataFrame | int, *, seed
     )
 
 
-def generate_providers(spark: SparkSession, n: int = 40, *, seed: int = 42) -> DataFrame:
-    """Provider roster PROV001.. with specialty, department and a 10-digit NPI."""
-    num = F.col("id") + 1
-    return spark.range(n).select(
-        F.format_string("PROV%03d", num).alias("provider_id"),
-        pick(FIRST_NAMES, keyed_index(seed, "first", len(FIRST_NAMES), num)).alias("first_name"),
-        pick(LAST_NAMES, keyed_index(seed, "last", len(LAST_NAMES), num)).alias("last_name"),
-        pick(SPECIALTIES, keyed_index(seed, "specialty", len(SPECIALTIES), num)).alias("specialty"),
-        pick(DEPARTMENTS, keyed_index(seed, "department", len(DEPARTMENTS), num)).alias("department"),
-        F.lpad(F.floor(keyed_uniform(seed, "npi", num) * 1e10).cast("long").cast("string"), 10, "0")
+def generate_providers(spark: SparkSession, provider_ids: DataFrame | int = 40, *, seed: int = 42) -> DataFrame:
+    """Provider roster with specialty, department and a 10-digit NPI.
+
+    Given a count n the ids are PROV001..; given a DataFrame with provider_id
+    the roster keeps those ids and draws each row's attributes from its id.
+    """
+    if isinstance(provider_ids, int):
+        key = F.col("id") + 1
+        ids = spark.range(provider_ids).select(F.format_string("PROV%03d", key).alias("provider_id"), key.alias("_k"))
+    else:
+        ids = provider_ids.select("provider_id", F.col("provider_id").alias("_k"))
+    key = F.col("_k")
+    return ids.select(
+        "provider_id",
+        pick(FIRST_NAMES, keyed_index(seed, "first", len(FIRST_NAMES), key)).alias("first_name"),
+        pick(LAST_NAMES, keyed_index(seed, "last", len(LAST_NAMES), key)).alias("last_name"),
+        pick(SPECIALTIES, keyed_index(seed, "specialty", len(SPECIALTIES), key)).alias("specialty"),
+        pick(DEPARTMENTS, keyed_index(seed, "department", len(DEPARTMENTS), key)).alias("department"),
+        F.lpad(F.floor(keyed_uniform(seed, "npi", key) * 1e10).cast("long").cast("string"), 10, "0")
         .alias("npi_number"),
     )
 

@@ -14,6 +14,21 @@ from wardlake.sources.scratch import work_location
 from wardlake.sources.tables import table_path, write_parquet
 
 
+def gen_patients(spark: SparkSession, root: str, seed: int = 42, as_of: str = "2026-01-01") -> DataFrame:
+    """One invented patient row per distinct raw patient id."""
+    ids = raw(spark, root, "patients").select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
+    return syn.generate_patients(spark, ids, seed=seed, as_of=as_of)
+
+
+def gen_providers(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """An invented roster row for every provider id on the raw roster or named
+    as attending provider of a raw encounter, so no stay points outside it."""
+    listed = raw(spark, root, "providers").select("provider_id")
+    attending = raw(spark, root, "encounters").select(F.col("attending_provider_id").alias("provider_id"))
+    ids = listed.unionByName(attending).filter(F.col("provider_id").isNotNull()).distinct()
+    return syn.generate_providers(spark, ids, seed=seed)
+
+
 def gen_encounters(spark: SparkSession, root: str, seed: int = 42, as_of: str = "2026-01-01",
                    providers: int = 40) -> DataFrame:
     patients = raw(spark, root, "patients").select("patient_id").filter(F.col("patient_id").isNotNull())
