@@ -484,14 +484,15 @@ WITH c AS (
 SELECT * FROM c WHERE reason IS NOT NULL"""
 
 ENCOUNTER_FACT_EXPORT = _with("""
-, pi AS (SELECT patient_id, any_value(insurance_provider) AS patient_insurer FROM patients GROUP BY 1),
+, pi AS (SELECT patient_id, min(insurance_provider) AS patient_insurer FROM patients GROUP BY 1),
+pr AS (SELECT provider_id, min({'specialty': specialty, 'department': department}) AS u FROM providers GROUP BY 1),
 fp AS (SELECT encounter_id, arg_min(icd10_code, diagnosis_id) AS primary_code FROM primary_dx GROUP BY 1),
 cb AS (SELECT encounter_id, count(*) AS claims, sum(billed_amount) AS total_billed FROM typed_claims GROUP BY 1)
 SELECT r.encounter_id, r.patient_id, r.admission_date, r.discharge_date, l.length_of_stay_days, l.admission_type,
-       s.attending_provider_id, p.specialty, p.department, pi.patient_insurer, fp.primary_code,
+       s.attending_provider_id, p.u.specialty, p.u.department, pi.patient_insurer, fp.primary_code,
        coalesce(cb.claims, 0) AS claims, cb.total_billed, r.is_30_day_readmission
 FROM risk r JOIN los l USING (encounter_id) JOIN staged s USING (encounter_id)
-LEFT JOIN pi ON pi.patient_id = r.patient_id LEFT JOIN providers p ON p.provider_id = s.attending_provider_id
+LEFT JOIN pi ON pi.patient_id = r.patient_id LEFT JOIN pr p ON p.provider_id = s.attending_provider_id
 LEFT JOIN fp ON fp.encounter_id = r.encounter_id LEFT JOIN cb ON cb.encounter_id = r.encounter_id""".replace(
     "\n, pi", ", pi", 1))
 
