@@ -92,3 +92,25 @@ def test_stratified_claim_sample(spark, data_dir):
     assert sorted(map(tuple, sample.collect())) == sorted(
         map(tuple, reports.stratified_claim_sample(spark, root, seed=11, fraction=0.01).collect()))
     assert sample.exceptAll(claims).count() == 0
+
+
+def test_master_patient_index_follows_a_long_chain(spark):
+    from wardlake.operators.patients import master_patient_index
+    from wardlake.schemas import PATIENTS
+
+    # made-up registrations: neighbours in the chain share a first name or a ZIP
+    # alternately, and the smallest id sits at the far end, so the label has to
+    # travel the whole chain
+    n = 12
+    rows = [(100 - k, f"F{k // 2}", "Smith", "1990-01-01", "F", "", "", "", f"{(k + 1) // 2:05d}", "")
+            for k in range(n)]
+    rows += [
+        (5, "F0", "Unknown", "1990-01-01", "F", "", "", "", "00000", ""),   # placeholder surname
+        (6, "F1", "Smith", " ", "F", "", "", "", "00001", ""),              # no birth date
+        (7, "Other", "Smith", "1990-01-01", "F", "", "", "", "99999", ""),  # matches nobody
+        (7, "Other", "Smith", "1990-01-01", "F", "", "", "", "99999", ""),  # repeated row
+    ]
+    got = {r.patient_id: (r.master_patient_id, r.cluster_size)
+           for r in master_patient_index(spark.createDataFrame(rows, PATIENTS)).collect()}
+    chain = {100 - k for k in range(n)}
+    assert got == {**{i: (min(chain), n) for i in chain}, 5: (5, 1), 6: (6, 1), 7: (7, 1)}
