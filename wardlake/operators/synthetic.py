@@ -138,15 +138,15 @@ def generate_diagnoses(encounters: DataFrame, *, seed: int = 42, skip_rate: floa
     first is primary. Copies of a re-sent stay draw separately."""
     rows = with_copy_numbers(encounters.select("encounter_id", *[c for c in encounters.columns
                                                                  if c != "encounter_id"]))
-    key = [F.col(c) for c in rows.columns]
-    kept = rows.filter(keyed_uniform(seed, "no_diagnosis", *key) >= skip_rate)
-    k = 1 + keyed_index(seed, "n_codes", 3, *key)
-    draws = F.array(*[F.struct(keyed_uniform(seed, f"code{i}", *key).alias("u"), F.lit(i).alias("i"))
+    # the row's values and copy number are hashed once; every draw is keyed on that hash
+    hashed = rows.select("encounter_id", "_copy", F.xxhash64(*[F.col(c) for c in rows.columns]).alias("_row"))
+    key = F.col("_row")
+    kept = hashed.filter(keyed_uniform(seed, "no_diagnosis", key) >= skip_rate)
+    k = 1 + keyed_index(seed, "n_codes", 3, key)
+    draws = F.array(*[F.struct(keyed_uniform(seed, f"code{i}", key).alias("u"), F.lit(i).alias("i"))
                       for i in range(len(ICD10_CODES))])
-    chosen = kept.select("encounter_id", *[c for c in rows.columns if c != "encounter_id"],
-                         F.slice(F.array_sort(draws), 1, k).alias("_codes"))
-    exploded = chosen.select("encounter_id", F.xxhash64(*key).alias("_row"), "_copy",
-                             F.posexplode("_codes").alias("_pos", "_c"))
+    exploded = kept.select("encounter_id", "_row", "_copy",
+                           F.posexplode(F.slice(F.array_sort(draws), 1, k)).alias("_pos", "_c"))
     numbered = with_dense_ids(exploded, "diagnosis_id", ["encounter_id", "_row", "_copy", "_pos"])
     idx = F.col("_c.i")
     return numbered.select(
@@ -167,15 +167,18 @@ def generate_claims(encounters: DataFrame, *, seed: int = 42, skip_rate: float =
     billed and paid 80-100% (Paid) or 20-70% (Partially Paid) of allowed."""
     rows = with_copy_numbers(encounters.select("encounter_id", *[c for c in encounters.columns
                                                                  if c != "encounter_id"]))
-    key = [F.col(c) for c in rows.columns]
-    kept = rows.filter(keyed_uniform(seed, "no_claim", *key) >= skip_rate)
-    billed = _cents(F.lit(500) + keyed_index(seed, "billed", 4_450_001, *key) / F.lit(100))
-    status = pick(CLAIM_STATUSES, keyed_index(seed, "status", len(CLAIM_STATUSES), *key))
+    # the row's values and copy number are hashed once; every draw is keyed on that hash
+    hashed = rows.select("encounter_id", "patient_id", "_copy",
+                         F.xxhash64(*[F.col(c) for c in rows.columns]).alias("_row"))
+    key = F.col("_row")
+    kept = hashed.filter(keyed_uniform(seed, "no_claim", key) >= skip_rate)
+    billed = _cents(F.lit(500) + keyed_index(seed, "billed", 4_450_001, key) / F.lit(100))
+    status = pick(CLAIM_STATUSES, keyed_index(seed, "status", len(CLAIM_STATUSES), key))
     drawn = kept.select(
-        "encounter_id", "patient_id", F.xxhash64(*key).alias("_row"), "_copy", billed.alias("billed_amount"),
+        "encounter_id", "patient_id", "_row", "_copy", billed.alias("billed_amount"),
         status.alias("claim_status"),
-        pick(INSURERS, keyed_index(seed, "insurer", len(INSURERS), *key)).alias("insurance_provider"),
-        keyed_uniform(seed, "allowed", *key).alias("_ua"), keyed_uniform(seed, "paid", *key).alias("_up"),
+        pick(INSURERS, keyed_index(seed, "insurer", len(INSURERS), key)).alias("insurance_provider"),
+        keyed_uniform(seed, "allowed", key).alias("_ua"), keyed_uniform(seed, "paid", key).alias("_up"),
     )
     allowed_settled = _cents(F.col("billed_amount") * (0.5 + 0.4 * F.col("_ua")))
     st = F.col("claim_status")
