@@ -165,3 +165,16 @@ def test_gen_providers_covers_every_referenced_id(spark, data_dir):
     assert roster.filter(~F.col("npi_number").rlike("^[0-9]{10}$")).count() == 0
     counted = syn.generate_providers(spark, 40, seed=7)
     assert counted.count() == 40 and counted.filter(F.col("provider_id") == "PROV040").count() == 1
+
+
+@pytest.mark.parametrize("zone,rate", [("odd", 0.02), ("odd", 0.3), ("sf0.001", 0.9)])
+def test_inject_duplicates_picks_the_smallest_draws(spark, data_dir, zone, rate):
+    from wardlake.functions.draws import keyed_uniform
+    staged = staged_encounters(spark, f"{data_dir}/{zone}")
+    u = keyed_uniform(7, "duplicate", *[F.col(c) for c in staged.columns])
+    draws = sorted((r._u, r.encounter_id) for r in staged.select("encounter_id", u.alias("_u")).collect())
+    want = sorted(e for _, e in draws[:int(len(draws) * rate)])
+    out = syn.inject_duplicates(staged, seed=7, rate=rate)
+    extra = out.groupBy(*staged.columns).count().filter("count > 1")
+    assert sorted(r.encounter_id for r in extra.collect()) == want
+    assert out.count() == len(draws) + len(want)

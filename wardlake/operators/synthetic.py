@@ -214,10 +214,25 @@ def inject_open_stays(staged: DataFrame, *, seed: int = 42, rate: float = 0.03)
 
 def inject_duplicates(staged: DataFrame, *, seed: int = 42, rate: float = 0.02) -> DataFrame:
     """Append exact copies of floor(rate * N) distinct rows, chosen without
-    replacement by the smallest keyed draws (ties by encounter_id)."""
+    replacement by the smallest keyed draws (ties by encounter_id).
+
+    The draws are uniform, so about rate * N rows fall below a threshold a
+    little above ``rate``. One aggregate counts all rows and the rows under a
+    ladder of thresholds; only the rows under the smallest threshold that holds
+    enough of them are ranked, instead of sorting every row. Every other row has
+    a larger draw, so the chosen rows are exactly the smallest ones. The top of
+    the ladder lies above every draw, so the selection is exact for any input.
+    """
     u = keyed_uniform(seed, "duplicate", *[F.col(c) for c in staged.columns])
-    ranked = with_dense_ids(staged.withColumn("_u", u), "_rank", ["_u", "encounter_id"])
-    copies = int(ranked.count() * rate)  # the numbered table is checkpointed, so this is a cheap scan
+    drawn = staged.withColumn("_u", u)
+    ladder = sorted({min(rate * f, 2.0) for f in (1.01, 1.05, 1.25, 2.0)} | {2.0})
+    counts = drawn.agg(F.count(F.lit(1)).alias("n"),
+                       *[F.count_if(F.col("_u") < t).alias(f"c{i}") for i, t in enumerate(ladder)]).first()
+    copies = int(counts["n"] * rate)
+    if copies == 0:
+        return staged
+    cut = next(t for i, t in enumerate(ladder) if counts[f"c{i}"] >= copies)
+    ranked = with_dense_ids(drawn.filter(F.col("_u") < cut), "_rank", ["_u", "encounter_id"])
     chosen = ranked.filter(F.col("_rank") <= copies)
     return staged.unionByName(chosen.select(*staged.columns))
 
