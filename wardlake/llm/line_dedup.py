@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.text import mix
+from wardlake.llm.text import mix, word_hashes
 from wardlake.sources.scratch import reliable_checkpoint
 
 SHINGLE_WORDS = 5
@@ -28,12 +28,21 @@ SIMILARITY = 0.8
 # Shingles are counted in this many hash buckets; a shingle ranks as its bucket does.
 RARITY_BUCKETS = 1 << 16
 _RARITY_SHIFT = np.uint64(48)
+_BELOW_BUCKET = np.uint64((1 << 48) - 1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SLICE_BYTES = 1 << 22
 _HASH_SEED = 42
 _LONG_LINE = r"^\s*(?:\S+\s+){4}\S"
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    _, offsets, data = words.buffers()
+    if not len(words):
+        return np.empty(0, dtype=np.uint64)
+    ends = np.frombuffer(offsets, dtype=np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    return word_hashes(np.frombuffer(data, dtype=np.uint8), ends[:-1], ends[1:])
+
+
 class LineShingles:
     """The shingles of all lines of some texts, in flat arrays."""
 
@@ -46,8 +55,7 @@ class LineShingles:
         full = pc.not_equal(flat, "")
         line_of = pc.list_parent_indices(words).filter(full).to_numpy()
         coded = flat.filter(full).dictionary_encode()
-        distinct = np.array([xxhash.xxh64_intdigest(word, _HASH_SEED) for word in
-                             coded.dictionary.cast(pa.binary()).to_pylist()], dtype=np.uint64)
+        distinct = _word_hashes(coded.dictionary)
         hashes = distinct[coded.indices.to_numpy()] if len(coded) else distinct
         count = max(len(hashes) - SHINGLE_WORDS + 1, 0)
         rolled = np.zeros(count, dtype=np.uint64)
@@ -59,7 +67,14 @@ class LineShingles:
 
     def ranked(self, counts: np.ndarray) -> None:
         """Drops repeats within a line and orders each line's shingles from rare to common."""
-        order = np.lexsort((self.shingles, counts[self.shingles >> _RARITY_SHIFT], self.line_of))
+        rank = np.empty(RARITY_BUCKETS, dtype=np.uint64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(RARITY_BUCKETS, dtype=np.uint64)
+        # A bucket is a shingle's top bits, so putting its rank in their place keeps shingles apart.
+        keys = rank[self.shingles >> _RARITY_SHIFT] << _RARITY_SHIFT | self.shingles & _BELOW_BUCKET
+        order = np.argsort(keys)
+        lines = self.line_of[order]
+        small = lines.astype(np.uint16) if len(self.lines) < 1 << 16 else lines  # sorted much faster
+        order = order[np.argsort(small, kind="stable")]
         self.line_of, self.shingles = self.line_of[order], self.shingles[order]
         fresh = np.ones(len(order), dtype=bool)
         fresh[1:] = (self.line_of[1:] != self.line_of[:-1]) | (self.shingles[1:] != self.shingles[:-1])
@@ -158,13 +173,13 @@ def _shingle_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The ``line`` of each pair whose whole sets are similar enough."""
+    """(line, key) of each pair whose whole sets are similar enough."""
     a = sets.select(F.col("line").alias("_a"), F.col("shingles").alias("_sa"))
     b = sets.select(F.col("line").alias("_b"), F.col("shingles").alias("_sb"))
     both = pairs.join(a, F.col("line") == F.col("_a")).join(b, F.col("earlier") == F.col("_b"))
     shared = F.size(F.array_intersect("_sa", "_sb"))
     return both.filter(shared >= F.lit(similarity) * (F.size("_sa") + F.size("_sb") - shared) - 1e-9).select(
-        "line").distinct()
+        "line", "key").distinct()
 
 
 def _can_match(size: Column, place: Column, other_size: Column, other_place: Column, similarity: float) -> Column:
@@ -176,7 +191,7 @@ def _can_match(size: Column, place: Column, other_size: Column, other_place: Col
 
 
 def _near_matches(docs: DataFrame, prefixes: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """(line): hashes of the lines that are similar to an earlier, different line."""
+    """(line, key): the lines that are similar to an earlier, different line, and their documents."""
     token = Window.partitionBy("token")
     ordered = token.orderBy("key", "at")
     shared = reliable_checkpoint(prefixes.withColumn("n", F.count(F.lit(1)).over(token)).withColumn(
@@ -187,16 +202,16 @@ def _near_matches(docs: DataFrame, prefixes: DataFrame, rarity: np.ndarray, simi
     # don't are compared with every other earlier line.
     with_first = shared.filter("line != first.line").filter(_can_match(
         F.col("size"), F.col("place"), F.col("first.size"), F.col("first.place"), similarity)).select(
-        "line", F.col("first.line").alias("earlier")).distinct()
+        "line", "key", F.col("first.line").alias("earlier")).distinct()
     matched = reliable_checkpoint(_verified(with_first, sets, similarity))
-    rest = shared.join(matched, "line", "left_anti").select("token", "line", "key", "at", "size", "place")
+    rest = shared.join(matched.select("line"), "line", "left_anti").select("token", "line", "key", "at", "size", "place")
     others = shared.select(
         "token", F.col("line").alias("earlier"), F.col("key").alias("_key"), F.col("at").alias("_at"),
         F.col("size").alias("_size"), F.col("place").alias("_place"))
     pairs = rest.join(others, "token").filter(
         (F.struct("_key", "_at") < F.struct("key", "at")) & _can_match(
             F.col("size"), F.col("place"), F.col("_size"), F.col("_place"), similarity)).select(
-        "line", "earlier").distinct()
+        "line", "key", "earlier").distinct()
     return matched.unionByName(_verified(pairs, sets, similarity))
 
 
@@ -227,9 +242,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def _without_lines(base: DataFrame, repeats: DataFrame, near: DataFrame, text_col: str,
                    removed_col: str | None) -> DataFrame:
     """Rebuilds the texts without repeated lines and without those listed in ``near``."""
-    long_lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(_LONG_LINE))
-    similar = base.select("_key", F.explode(F.transform(long_lines, lambda line: F.xxhash64(line))).alias("line")).join(
-        near, "line", "left_semi").groupBy(F.col("_key").alias("_near_key")).agg(F.collect_set("line").alias("similar"))
+    # Only a line's first document is listed in ``near``; in all others the line is a repeat.
+    similar = near.groupBy(F.col("key").alias("_near_key")).agg(F.collect_set("line").alias("similar"))
     joined = base.join(repeats, F.col("_key") == F.col("_at"), "left").join(
         similar, F.col("_key") == F.col("_near_key"), "left")
     gone = F.array_union(F.coalesce("repeats", F.array().cast("array<long>")),
