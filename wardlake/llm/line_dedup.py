@@ -151,7 +151,7 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFra
             keys = batch["_key"].to_numpy()
             yield pa.RecordBatch.from_pydict({
                 "token": found.shingles[used].view(np.int64), "line": hashes[line], "key": keys[found.text_of[line]],
-                "at": line.astype(np.int32),
+                "at": (line - np.searchsorted(found.text_of, found.text_of[line])).astype(np.int32),
                 "size": found.sizes[line].astype(np.int32), "place": found.place[used].astype(np.int32)})
     return docs.mapInArrow(emit, "token long, line long, key long, at int, size int, place int")
 
@@ -209,7 +209,7 @@ def _near_matches(docs: DataFrame, prefixes: DataFrame, rarity: np.ndarray, simi
         "token", F.col("line").alias("earlier"), F.col("key").alias("_key"), F.col("at").alias("_at"),
         F.col("size").alias("_size"), F.col("place").alias("_place"))
     pairs = rest.join(others, "token").filter(
-        (F.struct("_key", "_at") < F.struct("key", "at")) & _can_match(
+        (F.col("line") != F.col("earlier")) & (F.struct("_key", "_at") < F.struct("key", "at")) & _can_match(
             F.col("size"), F.col("place"), F.col("_size"), F.col("_place"), similarity)).select(
         "line", "key", "earlier").distinct()
     return matched.unionByName(_verified(pairs, sets, similarity))
@@ -227,21 +227,24 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``removed_col`` the number of removed lines is added under that name; all columns
     of ``docs`` are kept.
     """
-    base = docs.withColumn("_key", F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))).withColumn(
-        "_text", F.col(text_col))
+    # The other columns travel in one struct, where no name can clash with those used here.
+    others = [c for c in docs.columns if c != text_col]
+    base = docs.select(F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("_key"),
+                       F.col(text_col).alias("_text"), F.struct(*others).alias("_row"))
     plain = base.select("_key", "_text")
     rarity = shingle_rarity(docs, text_col)
     repeats = reliable_checkpoint(_repeats(plain))
     named = repeats.select(F.col("_key").alias("_at"), "repeats")
     new_lines = _prefixes(plain.join(named, F.col("_key") == F.col("_at"), "left").drop("_at"), rarity, similarity)
     near = reliable_checkpoint(_near_matches(plain, new_lines, rarity, similarity))
-    return _without_lines(base, named, near, text_col, removed_col).select(
-        *docs.columns, *([removed_col] if removed_col else []))
+    kept = _without_lines(base, named, near)
+    removed = [(F.size("_lines") - F.size("_kept")).alias(removed_col)] if removed_col else []
+    return kept.select(*(F.array_join("_kept", "\n").alias(c) if c == text_col else F.col("_row")[c].alias(c)
+                         for c in docs.columns), *removed)
 
 
-def _without_lines(base: DataFrame, repeats: DataFrame, near: DataFrame, text_col: str,
-                   removed_col: str | None) -> DataFrame:
-    """Rebuilds the texts without repeated lines and without those listed in ``near``."""
+def _without_lines(base: DataFrame, repeats: DataFrame, near: DataFrame) -> DataFrame:
+    """Adds ``_lines``, the lines of each text, and ``_kept``, those neither repeated nor in ``near``."""
     # Only a line's first document is listed in ``near``; in all others the line is a repeat.
     similar = near.groupBy(F.col("key").alias("_near_key")).agg(F.collect_set("line").alias("similar"))
     joined = base.join(repeats, F.col("_key") == F.col("_at"), "left").join(
@@ -253,6 +256,4 @@ def _without_lines(base: DataFrame, repeats: DataFrame, near: DataFrame, text_co
     marked = joined.withColumn("_gone", gone).withColumn("_lines", lines).withColumn("_hashes", hashes)
     stays = F.filter("_lines", lambda line, i: F.get("_hashes", i).isNull() | (
         ~F.array_contains("_gone", F.get("_hashes", i)) & (F.array_position("_hashes", F.get("_hashes", i)) == i + 1)))
-    kept = marked.withColumn("_kept", stays)
-    result = kept.withColumn(text_col, F.array_join("_kept", "\n"))
-    return result.withColumn(removed_col, F.size("_lines") - F.size("_kept")) if removed_col else result
+    return marked.withColumn("_kept", stays)
