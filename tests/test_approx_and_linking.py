@@ -101,8 +101,8 @@ def test_master_patient_index_follows_a_long_chain(spark):
     # made-up registrations: neighbours in the chain share a first name or a ZIP
     # alternately, and the smallest id sits at the far end, so the label has to
     # travel the whole chain
-    n = 12
-    rows = [(100 - k, f"F{k // 2}", "Smith", "1990-01-01", "F", "", "", "", f"{(k + 1) // 2:05d}", "")
+    n = 300
+    rows = [(1000 - k, f"F{k // 2}", "Smith", "1990-01-01", "F", "", "", "", f"{(k + 1) // 2:05d}", "")
             for k in range(n)]
     rows += [
         (5, "F0", "Unknown", "1990-01-01", "F", "", "", "", "00000", ""),   # placeholder surname
@@ -112,5 +112,5 @@ def test_master_patient_index_follows_a_long_chain(spark):
     ]
     got = {r.patient_id: (r.master_patient_id, r.cluster_size)
            for r in master_patient_index(spark.createDataFrame(rows, PATIENTS)).collect()}
-    chain = {100 - k for k in range(n)}
+    chain = {1000 - k for k in range(n)}
     assert got == {**{i: (min(chain), n) for i in chain}, 5: (5, 1), 6: (6, 1), 7: (7, 1)}

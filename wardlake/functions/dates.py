@@ -36,6 +36,11 @@ def parse_admission_date(c: str | Column, formats=ADMISSION_DATE_FORMATS) -> Col
     return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
 
 
+def birth_date(c: str | Column) -> Column:
+    """Date of ``yyyy-MM-dd`` text; any other text gives NULL."""
+    return parse_admission_date(c, ADMISSION_DATE_FORMATS[:1])
+
+
 def iso_date(c: str | Column) -> Column:
     """Read text as a date the way a SQL cast does (surrounding blanks ignored);
     NULL, empty or unreadable text gives NULL instead of an error."""

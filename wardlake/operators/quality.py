@@ -21,8 +21,8 @@ def _keys(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
 
 
 def _bad_amount(c: str):
-    text = F.col(c)
-    return (text.isNotNull() & (text != "") & amount(c).isNull())
+    text = F.col(c)  # any size counts as a number, also beyond the range of a stored amount
+    return text.isNotNull() & (text != "") & text.try_cast("decimal(38,2)").isNull()
 
 
 def validate_raw_tables(patients: DataFrame, providers: DataFrame, encounters: DataFrame,

@@ -8,6 +8,8 @@ a row draw independently through their copy number.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,7 +230,7 @@ def inject_duplicates(staged: DataFrame, *, seed: int = 42, rate: float = 0.02)
     ladder = sorted({min(rate * f, 2.0) for f in (1.01, 1.05, 1.25, 2.0)} | {2.0})
     counts = drawn.agg(F.count(F.lit(1)).alias("n"),
                        *[F.count_if(F.col("_u") < t).alias(f"c{i}") for i, t in enumerate(ladder)]).first()
-    copies = int(counts["n"] * rate)
+    copies = int(counts["n"] * Decimal(str(rate)))
     if copies == 0:
         return staged
     cut = next(t for i, t in enumerate(ladder) if counts[f"c{i}"] >= copies)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.schemas import RAW_SCHEMAS
 from wardlake.sources.csv import read_csv, write_csv
 from wardlake.sources.scratch import work_location
-from wardlake.sources.tables import read_parquet, read_raw, table_path, write_parquet
+from wardlake.sources.tables import distinct_locations, read_parquet, read_raw, table_path, write_parquet
 
 
 def csv_roundtrip(spark: SparkSession, raw_root: str, location: str | None = None,
@@ -35,6 +35,7 @@ def stage_passthrough(spark: SparkSession, raw_root: str, staging_root: str | No
     """Copy raw diagnoses, claims and providers into staging unchanged; returns the
     staged claims read back."""
     staging_root = staging_root or work_location(spark, "staging")
+    distinct_locations(spark, raw=raw_root, staging=staging_root)
     for table in ("diagnoses", "claims", "providers"):
         write_parquet(read_raw(spark, raw_root, table), table_path(staging_root, table))
     return read_parquet(spark, table_path(staging_root, "claims"), RAW_SCHEMAS["claims"])

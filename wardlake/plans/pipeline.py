@@ -73,7 +73,7 @@ def stage_raw_tables(spark: SparkSession, raw_root: str, staging_root: str | Non
     inputs and the staged outputs.
     """
     staging_root = staging_root or work_location(spark, "staging")
-    distinct_locations(raw=raw_root, staging=staging_root)
+    distinct_locations(spark, raw=raw_root, staging=staging_root)
 
     def stage(table: str):
         def run():
@@ -94,7 +94,7 @@ def build_curated_marts(spark: SparkSession, staging_root: str, curated_root: st
     readmissions (zone ``curated``, table ``readmission_risk_flagged``).
     """
     curated_root = curated_root or work_location(spark, "curated")
-    distinct_locations(staging=staging_root, curated=curated_root)
+    distinct_locations(spark, staging=staging_root, curated=curated_root)
     encounters = read_table(spark, staging_root, "encounters")
     claims = read_table(spark, staging_root, "claims")
     diagnoses = read_table(spark, staging_root, "diagnoses")
@@ -129,7 +129,7 @@ def refresh_raw_to_curated(spark: SparkSession, raw_root: str, staging_root: str
     """
     staging_root = staging_root or work_location(spark, "staging")
     curated_root = curated_root or work_location(spark, "curated")
-    distinct_locations(raw=raw_root, staging=staging_root, curated=curated_root)
+    distinct_locations(spark, raw=raw_root, staging=staging_root, curated=curated_root)
     staged = stage_raw_tables(spark, raw_root, staging_root).filter(F.col("zone") == "staging")
     staged_rows = [tuple(r) for r in staged.collect()]  # five audit rows
     curated = build_curated_marts(spark, staging_root, curated_root)

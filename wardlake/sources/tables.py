@@ -14,13 +14,16 @@ def table_path(root: str, table: str) -> str:
 
 
 def is_catalog_database(spark: SparkSession, zone: str) -> bool:
-    """True when ``zone`` names a database of the session catalog (not a path)."""
+    """True when ``zone`` names a database of the session catalog, False when it is a path.
+
+    A plain name that is no database is an error: as a relative path, a mistyped name
+    would silently start a new zone. Write ``./name`` for a relative path.
+    """
     if "/" in zone or ":" in zone:
         return False
-    try:
-        return spark.catalog.databaseExists(zone)
-    except Exception:
-        return False
+    if not spark.catalog.databaseExists(zone):
+        raise ValueError(f"{zone!r} is neither a database of the catalog nor a path")
+    return True
 
 
 def read_table(spark: SparkSession, zone: str, table: str, schema: StructType | None = None) -> DataFrame:
@@ -52,7 +55,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     Overwrite mode swaps the whole folder content, so readers never see rows from
     earlier writes; a job stopped part way is repaired by running it again.
     """
-    writer = df.write.mode("overwrite")
+    # Static: with the dynamic mode, partitions that the new rows lack would stay.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -71,18 +75,32 @@ def write_table(df: DataFrame, zone: str, table: str, bucket_by: str | None = No
     if not is_catalog_database(df.sparkSession, zone):
         write_parquet(df, table_path(zone, table))
         return
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if bucket_by:  # dealt out as the buckets are, so that each bucket is one file
+        df = df.repartition(n, bucket_by)
     writer = df.write.mode("overwrite").format("parquet")
     if bucket_by:
-        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         writer = writer.bucketBy(n, bucket_by).sortBy(bucket_by)
     writer.saveAsTable(f"{zone}.{table}")
 
 
-def distinct_locations(**zones: str) -> None:
-    """Refuse zone locations that coincide, so no job overwrites its own input."""
+def _folder(spark: SparkSession, zone: str) -> str:
+    """The fully qualified folder of a zone, without "." and ".." steps or doubled slashes."""
+    location = spark.catalog.getDatabase(zone).locationUri if is_catalog_database(spark, zone) else zone
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = system.makeQualified(path).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath().rstrip('/')}/"
+
+
+def distinct_locations(spark: SparkSession, **zones: str) -> None:
+    """Refuse zones of which one is, holds or lies in another, however they are spelled,
+    so that no job overwrites its own input."""
     seen: dict[str, str] = {}
-    for name, loc in zones.items():
-        key = loc.rstrip("/")
-        if key in seen:
-            raise ValueError(f"{name} location equals {seen[key]} location: {loc}")
-        seen[key] = name
+    for name, zone in zones.items():
+        folder = _folder(spark, zone)
+        for other, earlier in seen.items():
+            if folder.startswith(earlier) or earlier.startswith(folder):
+                raise ValueError(f"{name} location {zone} overlaps the {other} location")
+        seen[name] = folder
