@@ -60,8 +60,8 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
-def test_repeated_lines_equal_brute_force(spark):
-    docs, rows = _documents(spark)
+def _without_repeated_lines(rows):
+    """The text of each document after comparing every line with all earlier ones."""
     kept, earlier = {}, []
     for i, text, *_ in sorted(set(rows), key=lambda r: r[0]):
         lines = []
@@ -73,6 +73,26 @@ def test_repeated_lines_equal_brute_force(spark):
             if shingles:
                 earlier.append(shingles)
         kept[i] = None if text is None else "\n".join(lines)
+    return kept
+
+
+def test_lines_of_edited_copies_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(240):  # made-up copies of one of four lines, each with up to six words changed
+        words = [f"{i % 4}-{k}" for k in range((60, 61, 150, 400)[i % 4])]
+        for k in rng.integers(0, len(words), rng.integers(0, 7)):
+            words[k] = f"new{rng.integers(0, 3)}"
+        rows.append((i, " ".join(words)))
+    kept = _without_repeated_lines(rows)
+    assert 4 < sum(map(bool, kept.values())) < len(rows)
+    result = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in result.collect()} == kept
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    docs, rows = _documents(spark)
+    kept = _without_repeated_lines(rows)
     result = drop_repeated_lines(docs)
     assert result.columns == docs.columns and result.count() == len(rows)
     assert {r.doc_id: r.text for r in result.collect()} == kept

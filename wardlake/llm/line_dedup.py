@@ -4,8 +4,8 @@ A line is the set of its five-word shingles. Two lines match when their sets hav
 Jaccard similarity of at least 0.8; of matching lines the earliest stays. Equal
 lines are matched by hash first. For the others, every line lists its shingles
 from rare to common: lines that match must share one of the first few, and the
-sizes of the sets and the place of the shared shingle rule out most pairs before
-the whole sets are compared.
+sizes of the sets, the place of the shared shingle and a short signature of each set
+rule out most pairs before the whole sets are compared.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ _RARITY_SHIFT = np.uint64(48)
 _BELOW_BUCKET = np.uint64((1 << 48) - 1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SLICE_BYTES = 1 << 22
+_SIGNATURE_WORDS = 4
 _HASH_SEED = 42
 _LONG_LINE = r"^\s*(?:\S+\s+){4}\S"
 
@@ -82,6 +83,22 @@ class LineShingles:
         self.sizes = np.bincount(self.line_of, minlength=len(self.lines))
         self.place = np.arange(len(self.line_of)) - (np.cumsum(self.sizes) - self.sizes)[self.line_of]
 
+    def signatures(self) -> np.ndarray:
+        """256 bits per line, each the parity of the number of shingles that fall to it.
+
+        Shingles that two lines share cancel out, so their signatures differ in no more
+        bits than there are shingles in only one of them.
+        """
+        signatures = np.zeros((len(self.lines), _SIGNATURE_WORDS), dtype=np.uint64)
+        filled = np.flatnonzero(self.sizes)
+        if len(filled):
+            starts = (np.cumsum(self.sizes) - self.sizes)[filled]
+            bits = np.uint64(1) << (self.shingles & np.uint64(63))
+            word = self.shingles >> np.uint64(6) & np.uint64(_SIGNATURE_WORDS - 1)
+            for k in range(_SIGNATURE_WORDS):
+                signatures[filled, k] = np.bitwise_xor.reduceat(np.where(word == k, bits, np.uint64(0)), starts)
+        return signatures.view(np.int64)
+
 
 def line_hashes(lines: pa.Array) -> np.ndarray:
     """The same hash that Spark's xxhash64 gives a string."""
@@ -157,7 +174,7 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFra
 
 
 def _shingle_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(line, shingles) of the lines listed in each document's ``wanted``."""
+    """(line, shingles, signature) of the lines listed in each document's ``wanted``."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, "_text"):
             found = LineShingles(pc.fill_null(batch["_text"], ""))
@@ -167,9 +184,11 @@ def _shingle_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             pick = np.flatnonzero([h in wanted[t] for h, t in zip(hashes.tolist(), found.text_of.tolist())])
             ends = np.cumsum(found.sizes)
             sets = [found.shingles[ends[i] - found.sizes[i]:ends[i]].view(np.int64) for i in pick]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[pick]), pa.array(sets, pa.list_(pa.int64()))],
-                                             names=["line", "shingles"])
-    return docs.mapInArrow(emit, "line long, shingles array<long>").dropDuplicates(["line"])
+            signatures = found.signatures()[pick]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[pick]), pa.array(sets, pa.list_(pa.int64())),
+                 pa.array(list(signatures), pa.list_(pa.int64()))], names=["line", "shingles", "signature"])
+    return docs.mapInArrow(emit, "line long, shingles array<long>, signature array<long>").dropDuplicates(["line"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -190,6 +209,12 @@ def _can_match(size: Column, place: Column, other_size: Column, other_place: Col
         possible >= F.lit(similarity / (1 + similarity)) * (size + other_size) - 1e-9)
 
 
+def _few_differ(signature: Column, other: Column, sizes: Column, similarity: float) -> Column:
+    """False when the signatures prove that too many shingles are in only one of two lines."""
+    differing = sum((F.bit_count(signature[k].bitwiseXOR(other[k])) for k in range(_SIGNATURE_WORDS)), F.lit(0))
+    return differing <= F.lit((1 - similarity) / (1 + similarity)) * sizes + 1e-9
+
+
 def _near_matches(docs: DataFrame, prefixes: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """(line, key): the lines that are similar to an earlier, different line, and their documents."""
     token = Window.partitionBy("token")
@@ -204,13 +229,16 @@ def _near_matches(docs: DataFrame, prefixes: DataFrame, rarity: np.ndarray, simi
         F.col("size"), F.col("place"), F.col("first.size"), F.col("first.place"), similarity)).select(
         "line", "key", F.col("first.line").alias("earlier")).distinct()
     matched = reliable_checkpoint(_verified(with_first, sets, similarity))
-    rest = shared.join(matched.select("line"), "line", "left_anti").select("token", "line", "key", "at", "size", "place")
-    others = shared.select(
+    signed = shared.join(sets.select("line", "signature"), "line")
+    rest = signed.join(matched.select("line"), "line", "left_anti").select(
+        "token", "line", "key", "at", "size", "place", "signature")
+    others = signed.select(
         "token", F.col("line").alias("earlier"), F.col("key").alias("_key"), F.col("at").alias("_at"),
-        F.col("size").alias("_size"), F.col("place").alias("_place"))
+        F.col("size").alias("_size"), F.col("place").alias("_place"), F.col("signature").alias("_signature"))
     pairs = rest.join(others, "token").filter(
         (F.col("line") != F.col("earlier")) & (F.struct("_key", "_at") < F.struct("key", "at")) & _can_match(
-            F.col("size"), F.col("place"), F.col("_size"), F.col("_place"), similarity)).select(
+            F.col("size"), F.col("place"), F.col("_size"), F.col("_place"), similarity) & _few_differ(
+            F.col("signature"), F.col("_signature"), F.col("size") + F.col("_size"), similarity)).select(
         "line", "key", "earlier").distinct()
     return matched.unionByName(_verified(pairs, sets, similarity))
 
