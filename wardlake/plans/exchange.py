@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.schemas import RAW_SCHEMAS
+from wardlake.schemas import RAW_SCHEMAS, STAGED_TABLES
 from wardlake.sources.csv import read_csv, write_csv
 from wardlake.sources.scratch import work_location
 from wardlake.sources.tables import distinct_locations, read_parquet, read_raw, table_path, write_parquet
@@ -22,7 +22,24 @@ def csv_roundtrip(spark: SparkSession, raw_root: str, location: str | None = Non
 def read_raw_csv_zone(spark: SparkSession, csv_root: str) -> dict[str, DataFrame]:
     """Read every raw table from ``<csv_root>/<table>.csv`` with its declared schema."""
     return {t: read_csv(spark, f"{csv_root.rstrip('/')}/{t}.csv", RAW_SCHEMAS[t])
-            for t in ("patients", "providers", "encounters", "diagnoses", "claims")}
+            for t in STAGED_TABLES}
+
+
+def land_csv_zone(spark: SparkSession, csv_root: str, landing_root: str) -> None:
+    """Store every raw table of a CSV zone as Parquet in ``landing_root``.
+
+    Every field of every file is parsed once here, so a missing folder, a wrong header
+    or a broken line stops the job before anything is built on the tables."""
+    distinct_locations(spark, csv=csv_root, landing=landing_root)
+    for table, rows in read_raw_csv_zone(spark, csv_root).items():
+        write_parquet(rows, table_path(landing_root, table))
+
+
+def ingest_raw_csv(spark: SparkSession, csv_root: str, landing_root: str | None = None) -> DataFrame:
+    """Land all five raw tables from CSV and return the landed encounters."""
+    landing_root = landing_root or work_location(spark, "landing")
+    land_csv_zone(spark, csv_root, landing_root)
+    return read_raw(spark, landing_root, "encounters")
 
 
 def replace_parquet(df: DataFrame, location: str) -> DataFrame:

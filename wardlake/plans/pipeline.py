@@ -18,8 +18,9 @@ from wardlake.operators.costs import claims_cost_summary
 from wardlake.operators.los import los_by_diagnosis
 from wardlake.operators.staging import stage_encounters, stage_passthrough, stage_patients
 from wardlake.operators.stays import length_of_stay, readmission_risk
+from wardlake.plans.exchange import land_csv_zone
 from wardlake.schemas import STAGED_TABLES
-from wardlake.sources.scratch import work_location
+from wardlake.sources.scratch import remove_work, work_location
 from wardlake.sources.tables import distinct_locations, read_raw, read_table, write_table
 
 AUDIT_SCHEMA = "zone string, table_name string, row_count bigint"
@@ -136,3 +137,23 @@ def refresh_raw_to_curated(spark: SparkSession, raw_root: str, staging_root: str
     curated_rows = [tuple(r) for r in curated.filter(
         (F.col("zone") == "curated") & F.col("table_name").isin(*CURATED_MARTS)).collect()]  # three audit rows
     return spark.createDataFrame(staged_rows + curated_rows, AUDIT_SCHEMA)
+
+
+def refresh_csv_to_curated(spark: SparkSession, csv_root: str, staging_root: str | None = None,
+                           curated_root: str | None = None) -> DataFrame:
+    """Stage and curate from a raw zone of CSV folders (``<csv_root>/<table>.csv``).
+
+    All five tables are first landed as Parquet in a work folder, so faulty input
+    stops the job before any stored table changes; the folder is removed at the end.
+    Returns the stored claims_cost_summary.
+    """
+    staging_root = staging_root or work_location(spark, "staging")
+    curated_root = curated_root or work_location(spark, "curated")
+    distinct_locations(spark, raw=csv_root, staging=staging_root, curated=curated_root)
+    landing = work_location(spark, "landing")
+    try:
+        land_csv_zone(spark, csv_root, landing)
+        refresh_raw_to_curated(spark, landing, staging_root, curated_root)
+    finally:
+        remove_work(spark, landing)
+    return read_table(spark, curated_root, "claims_cost_summary")

@@ -18,16 +18,20 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Replace the CSV folder at ``path`` with ``df``: NULL and empty text are both
-    written as an empty field."""
-    (df.write.mode("overwrite").options(**_CSV_OPTIONS)
+    written as an empty field.
+
+    Quoted fields may hold line breaks, so one task reads a whole file;
+    ``rows_per_file`` keeps the files small enough for many tasks to share a table."""
+    (df.write.mode("overwrite").options(**_CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file)
        .option("nullValue", "").option("emptyValue", "").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV with a declared schema; an empty field becomes NULL, other text is
-    returned exactly, leading zeros and blanks included."""
+    returned exactly, leading zeros and blanks included. A file whose header differs
+    from the schema fails the read."""
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
-            .option("mode", "FAILFAST").option("nullValue", "").option("emptyValue", "")
+            .option("mode", "FAILFAST").option("enforceSchema", "false").option("nullValue", "").option("emptyValue", "")
             .csv(path))

@@ -58,6 +58,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
             spark.conf.set(_CLEAN_SHUFFLES, before)
 
 
+def remove_work(spark: SparkSession, location: str) -> None:
+    """Remove a folder that ``work_location`` gave to the calling job in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def work_location(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint directory."""
     return f"{checkpoint_root(spark)}/wardlake/{job}/{uuid.uuid4().hex}"
