@@ -90,6 +90,14 @@ def test_lines_of_edited_copies_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in result.collect()} == kept
 
 
+def test_one_of_two_matching_lines_stays_when_their_rows_share_an_id(spark):
+    words = [f"w{i}" for i in range(80)]
+    edited = words[:40] + ["other"] + words[41:]
+    rows = [(1, " ".join(words)), (1, " ".join(edited))]
+    result = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(bool(r.text) for r in result.collect()) == [False, True]
+
+
 def test_repeated_lines_equal_brute_force(spark):
     docs, rows = _documents(spark)
     kept = _without_repeated_lines(rows)

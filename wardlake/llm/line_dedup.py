@@ -218,27 +218,29 @@ def _few_differ(signature: Column, other: Column, sizes: Column, similarity: flo
 def _near_matches(docs: DataFrame, prefixes: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """(line, key): the lines that are similar to an earlier, different line, and their documents."""
     token = Window.partitionBy("token")
-    ordered = token.orderBy("key", "at")
+    # The line's own hash settles the order of lines at one place of rows that share an id.
+    ordered = token.orderBy("key", "at", "line")
     shared = reliable_checkpoint(prefixes.withColumn("n", F.count(F.lit(1)).over(token)).withColumn(
         "first", F.first(F.struct("line", "size", "place")).over(ordered)).filter("n > 1"))
     wanted = shared.groupBy(F.col("key").alias("_at")).agg(F.collect_set("line").alias("wanted"))
     sets = reliable_checkpoint(_shingle_sets(docs.join(wanted, F.col("_key") == F.col("_at")), rarity))
     # Most later lines match the first line that shares a shingle with them. Only those that
-    # don't are compared with every other earlier line.
-    with_first = shared.filter("line != first.line").filter(_can_match(
+    # don't are compared with the lines in between.
+    later = shared.filter("line != first.line")
+    with_first = later.filter(_can_match(
         F.col("size"), F.col("place"), F.col("first.size"), F.col("first.place"), similarity)).select(
         "line", "key", F.col("first.line").alias("earlier")).distinct()
     matched = reliable_checkpoint(_verified(with_first, sets, similarity))
-    signed = shared.join(sets.select("line", "signature"), "line")
-    rest = signed.join(matched.select("line"), "line", "left_anti").select(
-        "token", "line", "key", "at", "size", "place", "signature")
+    signed = later.filter("n > 2").select("token", "line", "key", "at", "size", "place").join(
+        sets.select("line", "signature"), "line")
+    rest = signed.join(matched.select("line"), "line", "left_anti")
     others = signed.select(
         "token", F.col("line").alias("earlier"), F.col("key").alias("_key"), F.col("at").alias("_at"),
         F.col("size").alias("_size"), F.col("place").alias("_place"), F.col("signature").alias("_signature"))
     pairs = rest.join(others, "token").filter(
-        (F.col("line") != F.col("earlier")) & (F.struct("_key", "_at") < F.struct("key", "at")) & _can_match(
-            F.col("size"), F.col("place"), F.col("_size"), F.col("_place"), similarity) & _few_differ(
-            F.col("signature"), F.col("_signature"), F.col("size") + F.col("_size"), similarity)).select(
+        (F.struct("_key", "_at", "earlier") < F.struct("key", "at", "line")) & (F.col("line") != F.col("earlier"))
+        & _can_match(F.col("size"), F.col("place"), F.col("_size"), F.col("_place"), similarity)
+        & _few_differ(F.col("signature"), F.col("_signature"), F.col("size") + F.col("_size"), similarity)).select(
         "line", "key", "earlier").distinct()
     return matched.unionByName(_verified(pairs, sets, similarity))
 
