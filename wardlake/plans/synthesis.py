@@ -11,7 +11,7 @@ from wardlake.operators import synthetic as syn
 from wardlake.plans.zones import raw, staged_encounters
 from wardlake.schemas import STAGED_ENCOUNTER_COLUMNS
 from wardlake.sources.scratch import work_location
-from wardlake.sources.tables import table_path, write_parquet
+from wardlake.sources.tables import distinct_locations, table_path, write_parquet
 
 
 def gen_patients(spark: SparkSession, root: str, seed: int = 42, as_of: str = "2026-01-01") -> DataFrame:
@@ -78,6 +78,7 @@ def generate_hospital_dataset(spark: SparkSession, root: str, location: str | No
     re-sent stays get their own batches. Returns (zone, table_name, row_count).
     """
     location = location or work_location(spark, "generated_raw")
+    distinct_locations(spark, raw=root, generated=location)
     ids = raw(spark, root, "patients").select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
     patients = syn.generate_patients(spark, ids, seed=seed, as_of=as_of)
     roster = syn.generate_providers(spark, providers, seed=seed)
