@@ -67,7 +67,7 @@ def _without_repeated_lines(rows):
         lines = []
         for line in (text or "").split("\n"):
             words = line.split()
-            shingles = {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+            shingles = {tuple(words[k:k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))}
             if not shingles or not any(len(shingles & e) >= 0.8 * len(shingles | e) for e in earlier):
                 lines.append(line)
             if shingles:
@@ -90,6 +90,16 @@ def test_lines_of_edited_copies_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in result.collect()} == kept
 
 
+def test_short_lines_that_repeat_are_removed(spark):
+    # Made-up lines of one to four words, some with other white space, and lines without words.
+    rows = [(1, "All rights reserved.\n\nMenu\na b c d"), (2, "all rights reserved.\n \n\n Menu\t\nHome"),
+            (3, "All  rights reserved.\na b c d e\na b c\nHome\nHome"), (4, "\n\nMenu Home")]
+    kept = _without_repeated_lines(rows)
+    assert kept == {1: rows[0][1], 2: "all rights reserved.\n \n\nHome", 3: "a b c d e\na b c", 4: rows[3][1]}
+    result = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in result.collect()} == kept
+
+
 def test_one_of_two_matching_lines_stays_when_their_rows_share_an_id(spark):
     words = [f"w{i}" for i in range(80)]
     edited = words[:40] + ["other"] + words[41:]

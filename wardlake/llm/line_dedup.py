@@ -1,9 +1,10 @@
 """Line deduplication by an exact set-similarity join.
 
-A line is the set of its five-word shingles. Two lines match when their sets have a
-Jaccard similarity of at least 0.8; of matching lines the earliest stays. Equal
-lines are matched by hash first. For the others, every line lists its shingles
-from rare to common: lines that match must share one of the first few, and the
+A line is the set of its five-word shingles; a line of one to four words is a single
+shingle of all its words. Two lines match when their sets have a Jaccard similarity
+of at least 0.8; of matching lines the earliest stays. Equal lines are matched by
+hash first, which finds all matches of the short ones. For the others, every line
+lists its shingles from rare to common: lines that match must share one of the first few, and the
 sizes of the sets, the place of the shared shingle and a short signature of each set
 rule out most pairs before the whole sets are compared.
 """
@@ -135,10 +136,20 @@ def shingle_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return counts
 
 
+def _line_hash(line: Column) -> Column:
+    """What equal lines have in common; NULL for a line without words.
+
+    A line under five words matches only lines of the same words, so the white space
+    around them is left out of its hash.
+    """
+    words = F.trim(F.regexp_replace(line, r"\s+", " "))
+    return F.when(line.rlike(_LONG_LINE), F.xxhash64(line)).when(line.rlike(r"\S"), F.xxhash64(words))
+
+
 def _repeats(docs: DataFrame) -> DataFrame:
     """(_key, repeats): the hashes of a document's lines that an earlier document has too."""
-    long_lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(_LONG_LINE))
-    lines = docs.select("_key", F.explode(F.array_distinct(F.transform(long_lines, lambda line: F.xxhash64(line)))).alias("line"))
+    hashes = F.array_distinct(F.transform(F.split("_text", "\n"), _line_hash))
+    lines = docs.select("_key", F.explode(F.array_compact(hashes)).alias("line"))
     first = lines.groupBy("line").agg(F.min("_key").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     return lines.join(first, "line").filter("_key > first").groupBy("_key").agg(
         F.collect_set("line").alias("repeats"))
@@ -250,8 +261,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with every line removed that matches an earlier one, anywhere in the table.
 
     Lines are in the order of their documents' ids and of their place in the text.
-    Lines under five words have no shingle and always stay. Texts keep their other
-    lines as they are; a text may end up empty. A NULL text stays NULL. Documents
+    Lines without words always stay. Texts keep their other lines as they are; a text may end up empty. A NULL text stays NULL. Documents
     without an id stand at a place set by a hash of their text, and rows that share
     an id count as one document, whose common lines each of them keeps. With
     ``removed_col`` the number of removed lines is added under that name; all columns
@@ -282,7 +292,7 @@ def _without_lines(base: DataFrame, repeats: DataFrame, near: DataFrame) -> Data
     gone = F.array_union(F.coalesce("repeats", F.array().cast("array<long>")),
                          F.coalesce("similar", F.array().cast("array<long>")))
     lines = F.split("_text", "\n")
-    hashes = F.transform(lines, lambda line: F.when(line.rlike(_LONG_LINE), F.xxhash64(line)))
+    hashes = F.transform(lines, _line_hash)
     marked = joined.withColumn("_gone", gone).withColumn("_lines", lines).withColumn("_hashes", hashes)
     stays = F.filter("_lines", lambda line, i: F.get("_hashes", i).isNull() | (
         ~F.array_contains("_gone", F.get("_hashes", i)) & (F.array_position("_hashes", F.get("_hashes", i)) == i + 1)))
