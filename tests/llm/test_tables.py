@@ -182,3 +182,16 @@ def test_url_rules_and_purity(spark):
     assert found[0] == ("x.bad.example", "bad.example/", "block") and found[1][1:] == ("bad.example/ok/", "allow")
     assert found[2][1:] == (None, "allow") and found[3] == found[4] == ("", None, "allow") and found[5][0] == "h"
     assert all(found[i][2] == "block" for i in range(6, 46)) and re.match("casino", found[6][0])
+
+
+# Made-up pages: one of prose, one of links with a long script.
+PROSE = "<title>t</title><a href='/'>Home</a><p>" + "Some words of prose. " * 30
+LINKS = "<script>" + "var x = 1; " * 90 + "</script>" + "<li><a href='/x'>Another offer to look at</a></li>" * 30
+
+
+def test_pages_without_content_are_blocked_on_any_host(spark):
+    rows = [(i, f"http://plain.example/{kind}/{i}", html) for i, (kind, html) in enumerate(
+        [("text", PROSE), ("links", LINKS), ("short", "<p>Soon.</p>")] * 20 + [("unknown", None)])]
+    found = filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), (), html_col="html")
+    verdicts = {(r.path.split("/")[1], r.verdict) for r in found.collect()}
+    assert verdicts == {("text", "allow"), ("links", "block"), ("short", "block"), ("unknown", "allow")}

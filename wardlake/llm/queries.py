@@ -66,7 +66,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block for every page's address."""
-    return filter_urls(_table(spark, root, "pages"), URL_RULES, UNWANTED_HOST_TERMS)
+    return filter_urls(_table(spark, root, "pages"), URL_RULES, UNWANTED_HOST_TERMS, html_col="html")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

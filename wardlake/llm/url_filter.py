@@ -35,6 +35,9 @@ MAX_DEVIATION = 2.0
 # Smoothing: wanted and unwanted pages that every template is assumed to have.
 ASSUMED_WANTED, ASSUMED_UNWANTED = 4.0, 1.0
 MIN_PURITY = 0.5
+# A page with fewer characters of text (about 50 words), or more of them in links, is unwanted.
+MIN_TEXT_CHARS = 250
+MAX_LINKED_SHARE = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -60,6 +63,16 @@ def list_rule(host: Column, path: Column, rules: Sequence[ListRule]) -> Column:
     return found
 
 
+def lacks_content(html: str | Column) -> Column:
+    """True for a page with very little text or mostly links; NULL where ``html`` is NULL."""
+    shown = F.regexp_replace(html, r"(?is)<!--.*?(?:-->|\z)|<(script|style|title)\b.*?(?:</\1\s*>|\z)", " ")
+    unlinked = F.regexp_replace(shown, r"(?is)<a(?=[\s/>]).*?(?:</a\s*>|(?=<a[\s/>])|\z)", " ")
+
+    def chars(part: Column) -> Column:
+        return F.length(F.regexp_replace(part, r"<[a-zA-Z/!?][^<>]*>|\s+", ""))
+    return (chars(shown) < MIN_TEXT_CHARS) | (chars(unlinked) < (1 - MAX_LINKED_SHARE) * chars(shown))
+
+
 def path_template(path: Column) -> Column:
     """Segments of a path with numbers and long identifiers replaced by wildcards."""
     general = F.regexp_replace(path, r"(?<=/)[0-9a-fA-F]{8}[0-9a-fA-F-]{8,}(?=/|$)", "{id}")
@@ -114,23 +127,27 @@ def template_purity(pages: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[ListRule], unwanted_terms: Sequence[str] = (),
-                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+                id_col: str = "page_id", url_col: str = "url", html_col: str | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict, purity), one row per page.
 
     A page that a list rule fits has the rule's verdict. Any other page is blocked
     when its template's purity is under ``MIN_PURITY``. The labels behind the purity
-    are the verdicts of the list rules and, for other pages, whether the host has one
-    of ``unwanted_terms``; pages with neither have no label. A URL that is NULL or has
+    are the verdicts of the list rules; other pages are unwanted when the host has one
+    of ``unwanted_terms``, and else labelled by whether their ``html_col`` lacks content.
+    Without that column, or where it is NULL, they have no label. A URL that is NULL or has
     no "://" has an empty host and path and shares one template with others like it.
     Repeated rows are all judged; other columns are left out.
     """
-    parts = pages.select(F.col(id_col).alias("page_id"), url_host(url_col).alias("host"), url_path(url_col).alias("path"))
+    content = lacks_content(html_col) if html_col else F.lit(None).cast("boolean")
+    parts = pages.select(F.col(id_col).alias("page_id"), url_host(url_col).alias("host"), url_path(url_col).alias("path"),
+                         content.alias("empty"))
     listed = parts.withColumn("listed", list_rule(F.col("host"), F.col("path"), rules)).withColumn(
         "template", path_template(F.col("path")))
     suspicious = F.lit(False)
     for term in unwanted_terms:
         suspicious = suspicious | F.col("host").contains(term)
-    label = F.when(F.col("listed").isNotNull(), F.col("listed.verdict") == "block").when(suspicious, F.lit(True))
+    label = F.when(F.col("listed").isNotNull(), F.col("listed.verdict") == "block").when(
+        suspicious, F.lit(True)).otherwise(F.col("empty"))
     purity = template_purity(listed.select("host", "template", label.alias("unwanted")))
     purity = purity.select(F.col("host").alias("_host"), F.col("template").alias("_template"), "purity")
     return listed.join(purity, (F.col("host") == F.col("_host")) & (F.col("template") == F.col("_template")),
