@@ -195,3 +195,9 @@ def test_pages_without_content_are_blocked_on_any_host(spark):
     found = filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), (), html_col="html")
     verdicts = {(r.path.split("/")[1], r.verdict) for r in found.collect()}
     assert verdicts == {("text", "allow"), ("links", "block"), ("short", "block"), ("unknown", "allow")}
+
+
+def test_one_unwanted_page_blocks_its_branch(spark):
+    urls = ["http://casino.example/a", "http://plain.example/a"]  # made up
+    found = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), (), ["casino"])
+    assert {r.page_id: r.verdict for r in found.collect()} == {0: "block", 1: "allow"}

@@ -33,7 +33,7 @@ MIN_FANOUT = 10
 # Standard errors by which a branch may differ from its siblings and still be merged.
 MAX_DEVIATION = 2.0
 # Smoothing: wanted and unwanted pages that every template is assumed to have.
-ASSUMED_WANTED, ASSUMED_UNWANTED = 4.0, 1.0
+ASSUMED_WANTED, ASSUMED_UNWANTED = 1.0, 1.0
 MIN_PURITY = 0.5
 # A page with fewer characters of text (about 50 words), or more of them in links, is unwanted.
 MIN_TEXT_CHARS = 250
