@@ -1,12 +1,15 @@
 """Operators that judge one text at a time, against plain Python."""
 
+import itertools
 import re
+from re import _constants, _parser
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from wardlake.llm.language import LanguageProfiles, identify_languages, language_profiles
+from wardlake.llm.license_rules import default_rules
 from wardlake.llm.licenses import license_scan
 from wardlake.llm.quality_model import quality_score, train_quality_model
 from wardlake.llm.quality_rules import judge, quality_signals
@@ -56,6 +59,36 @@ def test_license_phrases_and_suppression(spark):
                      (4, 7): [("cc-by", 0), ("cc-by-sa-4.0", 2), ("cc-by", 2)]}
 
 
+def _texts(signature):
+    """Texts for every alternative of a parsed signature, with and without its optional parts."""
+    parts = []
+    for kind, value in signature:
+        if kind is _constants.LITERAL:
+            parts.append([chr(value)])
+        elif kind is _constants.IN:
+            parts.append([chr(v) if k is _constants.LITERAL else "x" for k, v in value])
+        elif kind is _constants.BRANCH:
+            parts.append([text for branch in value[1] for text in _texts(branch)])
+        elif kind is _constants.SUBPATTERN:
+            parts.append(_texts(value[3]))
+        else:
+            assert kind is _constants.MAX_REPEAT
+            parts.append([text * n for n in (value[0], value[0] + 1) for text in _texts(value[2])])
+    return ["".join(p) for p in itertools.product(*parts)]
+
+
+def test_every_text_of_a_license_signature_holds_its_keyword():
+    for rule in default_rules():
+        for text in _texts(_parser.parse(rule.signature)):
+            assert all(word in text for word in rule.keyword.split()), (rule.label, text)
+
+
+def test_license_names_without_their_familiar_word(spark):
+    rows = [("Released under the Expat license",), ("PSF license",), ("Academic Free License version 3.0, software",)]
+    found = spark.createDataFrame(rows, "text string").select(license_scan("text").alias("s")).collect()
+    assert [[d.label for d in r.s.detections] for r in found] == [["mit"], ["python-2.0"], ["afl-3.0"]]
+
+
 def test_quality_rules_on_null_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, "kept")], "doc_id long, text string, kept string")
     assert [r.s.n_words for r in docs.select(quality_signals("text").alias("s")).collect()] == [0]

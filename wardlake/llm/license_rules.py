@@ -38,7 +38,8 @@ TEXTS = (
     ("apache-1.1", "apache", r"apache software license version 1 1"),
     ("apache-1.0", "apache", r"this product includes software developed by the apache group"),
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("mit", "mit", r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?(?:mit|expat) licen[cs]e"),
+    ("mit", "mit", r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?mit licen[cs]e"),
+    ("mit", "expat", r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?expat licen[cs]e"),
     ("mit", "opensource", r"(?:www )?opensource org licenses mit(?: license)?(?: php| html)?"),
     ("mit-0", "permission", r"permission is hereby granted free of charge to any person obtaining a copy of this software(?: \w+){1,40} without restriction(?: \w+){1,30} to permit persons to whom the software is furnished to do so the software is provided"),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that"),
@@ -97,8 +98,9 @@ TEXTS = (
     ("ofl-1.0", "sil open", r"sil open font license version 1 0"),
     ("eupl-1.2", "european", r"european union public licen[cs]e(?: eupl)?(?: version| v)? ?1 2"),
     ("eupl-1.1", "european", r"european union public licen[cs]e(?: eupl)?(?: version| v)? ?1 1"),
-    ("osl-3.0", "open software", r"(?:academic free license|open software license) version 3 0"),
-    ("python-2.0", "python", r"(?:psf|python software foundation) license(?: agreement for python| version 2)?"),
+    ("osl-3.0", "open software", r"open software license version 3 0"),
+    ("python-2.0", "python", r"python software foundation license(?: agreement for python| version 2)?"),
+    ("python-2.0", "psf", r"psf license(?: agreement for python| version 2)?"),
     ("postgresql", "paragraphs", r"this paragraph and the following two paragraphs appear in all copies"),
     ("openssl", "openssl", r"this product includes software developed by the openssl project for use in the openssl toolkit"),
     ("ssleay", "cryptographic", r"this product includes cryptographic software written by eric young"),
