@@ -201,3 +201,10 @@ def test_one_unwanted_page_blocks_its_branch(spark):
     urls = ["http://casino.example/a", "http://plain.example/a"]  # made up
     found = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), (), ["casino"])
     assert {r.page_id: r.verdict for r in found.collect()} == {0: "block", 1: "allow"}
+
+
+def test_deep_branches_are_judged_apart(spark):
+    rows = [(i, f"http://plain.example/a/b/c/d/e/{'links' if i % 2 else 'text'}/{i}", LINKS if i % 2 else PROSE)
+            for i in range(40)]
+    found = filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), (), html_col="html")
+    assert {(r.page_id % 2, r.verdict) for r in found.collect()} == {(0, "allow"), (1, "block")}

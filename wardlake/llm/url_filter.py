@@ -26,8 +26,6 @@ class ListRule(NamedTuple):
     path: str
 
 
-# Path segments with a level of their own in the tree; what follows them is one segment.
-DEPTH = 4
 # Branches without labels join a wildcard only where a position has this many values.
 MIN_FANOUT = 10
 # Standard errors by which a branch may differ from its siblings and still be merged.
@@ -77,9 +75,16 @@ def path_template(path: Column) -> Column:
     """Segments of a path with numbers and long identifiers replaced by wildcards."""
     general = F.regexp_replace(path, r"(?<=/)[0-9a-fA-F]{8}[0-9a-fA-F-]{8,}(?=/|$)", "{id}")
     general = F.regexp_replace(general, r"[0-9]+", "{n}")
-    segments = F.split(F.regexp_replace(general, r"^/|/$", ""), "/")
-    return F.when(F.size(segments) > DEPTH, F.concat(F.slice(segments, 1, DEPTH), F.array(F.lit("**")))).otherwise(
-        segments)
+    return F.split(F.regexp_replace(general, r"^/|/$", ""), "/")
+
+
+def _forks(tree: DataFrame) -> list[int]:
+    """The levels, deepest first, at which a branch of any host has siblings; only these can merge."""
+    steps = tree.select("host", "template", F.posexplode("template").alias("above", "segment")).select(
+        F.xxhash64("host", F.slice("template", F.lit(1), F.col("above"))).alias("parent"), "above",
+        F.xxhash64("segment").alias("segment"))
+    forks = steps.groupBy("parent", "above").agg(F.min("segment").alias("a"), F.max("segment").alias("b")).filter("a < b")
+    return sorted((row.above + 1 for row in forks.select("above").distinct().collect()), reverse=True)
 
 
 def _merge_level(tree: DataFrame, level: int) -> DataFrame:
@@ -116,7 +121,7 @@ def template_purity(pages: DataFrame) -> DataFrame:
     tree = reliable_checkpoint(pages.groupBy("host", "template").agg(
         F.count("unwanted").alias("labelled"), F.count_if("unwanted").alias("unwanted")).select(
         "host", "template", F.col("template").alias("current"), "labelled", "unwanted"))
-    for level in range(DEPTH, 0, -1):
+    for level in _forks(tree):
         tree = reliable_checkpoint(_merge_level(tree, level))
     purity = (F.sum("labelled") - F.sum("unwanted") + ASSUMED_WANTED) / (
         F.sum("labelled") + ASSUMED_WANTED + ASSUMED_UNWANTED)
