@@ -60,6 +60,16 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_one_document_of_each_group_stays_when_ids_are_shared_or_missing(spark):
+    # Made-up texts; a word added to a long one changes few bits of its fingerprint.
+    a, b, c = (" ".join(f"{name}{i}" for i in range(3000)) for name in "abc")
+    assert 0 < ((fingerprint(c.encode()) ^ fingerprint(f"{c} end".encode())) % (1 << 64)).bit_count() <= 3
+    rows = [(1, a), (1, b), (2, a), (3, b), (None, c), (None, f"{c} end"), (None, c)]
+    kept = [(r.doc_id, r.text[0]) for r in drop_near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(kept, key=str) == [(1, "a"), (1, "b"), (None, "c")]
+
+
 def _without_repeated_lines(rows):
     """The text of each document after comparing every line with all earlier ones."""
     kept, earlier = {}, []

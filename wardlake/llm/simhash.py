@@ -156,9 +156,10 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, seed: int = HASH_SEED) -> DataFrame:
-    """(doc_id, text_hash, fingerprint, component_id), one row per row of ``docs``.
+    """(doc_id, text_hash, fingerprint, component, component_id), one row per row of ``docs``.
 
     Fingerprints that differ in at most ``max_bits`` bits link their documents;
+    ``component`` is the same fingerprint for all documents of a group and no others.
     ``component_id`` is the smallest id that a document reaches through links, its
     own included (NULL where no document of the group has an id). ``text_hash``
     tells apart rows that share an id. Texts without words have fingerprint 0 and
@@ -173,9 +174,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = joined.groupBy(F.col("component").alias("_group")).agg(F.min("first_id").alias("component_id"))
     named = joined.join(smallest, F.col("component") == F.col("_group")).select(
-        F.col("fingerprint").alias("_print"), "component_id")
+        F.col("fingerprint").alias("_print"), "component", "component_id")
     return prints.join(named, F.col("fingerprint") == F.col("_print")).select(
-        "doc_id", "text_hash", "fingerprint", "component_id")
+        "doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -188,11 +189,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
     texts = docs.withColumn("_text_hash", F.xxhash64(text_col))
     # Of rows that share the smallest id, the one with the smallest text hash stands for the group.
-    named = groups.filter("doc_id = component_id").groupBy("component_id").agg(F.min("text_hash").alias("_hash"))
-    kept = texts.join(named, (texts[id_col] == named["component_id"]) & (texts["_text_hash"] == named["_hash"]),
-                      "left_semi").dropDuplicates([id_col, "_text_hash"])
-    # Groups without any id are told apart by fingerprint.
-    unnamed = groups.filter("component_id is null").groupBy("fingerprint").agg(F.min("text_hash").alias("_hash"))
-    others = texts.filter(F.col(id_col).isNull()).join(
-        unnamed, F.col("_text_hash") == F.col("_hash"), "left_semi").dropDuplicates(["_text_hash"])
-    return kept.unionByName(others).drop("_text_hash")
+    chosen = groups.filter("doc_id <=> component_id").groupBy("component", "component_id").agg(
+        F.min("text_hash").alias("_hash"))
+    return texts.join(chosen, texts[id_col].eqNullSafe(chosen["component_id"]) & (texts["_text_hash"] == chosen["_hash"]),
+                      "left_semi").dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
