@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from wardlake.llm.code_search import nearest_codes
+from wardlake.llm.code_search import nearest_codes, sign_code
 from wardlake.llm.line_dedup import drop_repeated_lines
 from wardlake.llm.mixing import mix_sources, mixed_documents
 from wardlake.llm.packing import binary_lengths, pack_documents
@@ -182,6 +182,13 @@ def test_nearest_codes_equal_brute_force(spark):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_vectors_longer_than_a_code_are_an_error(spark):
+    rows = spark.createDataFrame([([1.0] + [-1.0] * 62 + [1.0],), (None,)], "v array<double>")
+    assert [r.code for r in rows.select(sign_code("v").alias("code")).collect()] == [1 - 2 ** 63, None]
+    with pytest.raises(Exception, match="more than 64 components"):
+        spark.createDataFrame([([1.0] * 65,)], "v array<double>").select(sign_code("v")).collect()
+
+
 def test_url_rules_and_purity(spark):
     rules = (ListRule("block", "bad.example", "/"), ListRule("allow", "bad.example", "/ok/"))
     # Made-up addresses; the host with an unwanted word is blocked by its own pages.

@@ -26,9 +26,12 @@ QUERIES_PER_BLOCK = 512
 def sign_code(vector: str | Column) -> Column:
     """Code whose bit i says that component i is positive, for vectors of up to 64 components.
 
-    NULL vectors have no code (NULL); NULL components count as not positive."""
+    NULL vectors have no code (NULL); NULL components count as not positive. A longer
+    vector is an error, as its code would leave components out."""
     bits = F.transform(vector, lambda x, i: F.when(x > 0, F.expr("1L")).otherwise(F.expr("0L")))
-    return F.aggregate(F.reverse(bits), F.expr("0L"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
+    code = F.aggregate(F.reverse(bits), F.expr("0L"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
+    too_long = F.raise_error(F.lit(f"a vector has more than {BITS} components"))
+    return F.when(F.size(vector) > BITS, too_long.cast("long")).otherwise(code)
 
 
 @lru_cache(maxsize=1)
