@@ -139,15 +139,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def repeat(number: Column) -> Column:
         at = number * F.col("_plan.source_size") + begin
-        block = F.least(F.floor(at * F.col("_plan.blocks") / F.col("_plan.target")).cast("int") + 1,
+        # A source without words has the target 0, so it has no blocks and takes nothing.
+        block = F.least(F.floor(F.try_divide(at * F.col("_plan.blocks"), F.col("_plan.target"))).cast("int") + 1,
                         F.size("_plan.block_shards"))
         return F.struct(F.get("_plan.block_shards", block - 1).alias("shard"),
                         F.xxhash64(F.col(f"{out}.order"), number).alias("place"),
                         F.least(size, quota - at).alias("words"))
 
     repeats = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), repeat), lambda r: r["words"] > 0)
-    placements = F.when(F.col("_plan.target") > 0, repeats).otherwise(F.filter(repeats, lambda r: F.lit(False)))
-    mixed = placed.withColumn("_placements", placements)
+    mixed = placed.withColumn("_placements", repeats)
     taken = F.aggregate("_placements", F.lit(0).cast("long"), lambda words, r: words + r["words"])
     return mixed.withColumn(out, F.struct(
         size.alias("size"), F.col("_plan.source_size").alias("source_size"), F.col("_plan.target").alias("target"),
