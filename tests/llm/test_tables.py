@@ -2,6 +2,7 @@
 
 import os
 import re
+import sys
 import zlib
 
 import numpy as np
@@ -157,6 +158,16 @@ def test_mix_meets_targets(spark):
     assert mixed_documents(docs).columns == docs.columns and mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_nothing_from_sources_without_words(spark):
+    rows = [(1, None, "a"), (2, " \n", "a"), (3, "", None), (4, "some words here", "b"), (5, "more words", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = {r.doc_id: r.mix for r in mix_sources(docs).collect()}
+    assert [mixed[i].taken for i in (1, 2, 3)] == [0, 0, 0] and mixed[1].target == mixed[3].target == 0
+    assert mixed[4].taken + mixed[5].taken == 5
+    assert {r.doc_id for r in mixed_documents(docs).collect()} == {4, 5}
+    assert {r.mix.taken for r in mix_sources(docs.filter("doc_id < 4")).collect()} == {0}
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -172,6 +183,19 @@ def test_packing_round_trip(spark):
         assert all(p.ids_crc32 == zlib.crc32(np.array(p.ids, dtype="<u4").tobytes()) for p in own)
 
 
+def test_every_letter_before_a_full_stop_or_comma_keeps_its_token_ids(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isalpha()]
+    texts = [" ".join(f"a{x}. {x}, {x}." for x in letters[i:i + 500]) for i in range(0, len(letters), 500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [] for i in range(len(texts))}
+    for piece in pack_documents(docs, path, 2).orderBy("doc_id", "start").collect():
+        found[piece.doc_id] += piece.ids
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert found == {i: encoding.ids + [2] for i, encoding in enumerate(expected)}
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     codes = [int(c) for c in rng.integers(-2 ** 63, 2 ** 63 - 1, 60)] * 2 + [7] * 30

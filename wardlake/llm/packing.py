@@ -9,6 +9,7 @@ draws each batch from one bucket.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from wardlake.llm.text import runs
+
 SEQUENCE_LENGTH = 4096
 # Distinct words whose token ids a worker remembers; it starts afresh beyond that.
 _REMEMBERED_WORDS = 600_000
@@ -39,9 +42,10 @@ def binary_lengths(tokens: int, longest: int = SEQUENCE_LENGTH) -> list[int]:
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
-    The tokenizer must treat white space as a boundary that yields no token and
-    must not join letters with a full stop or comma, which holds for vocabularies
-    of word pieces. Each distinct word is then encoded once and remembered.
+    The tokenizer must treat white space as a boundary that yields no token, which
+    holds for vocabularies of word pieces. Letters that it splits from a full stop or
+    comma are split here, so that a word is the same in the middle and at the end of a
+    sentence. Each distinct word is then encoded once and remembered.
     """
 
     def __init__(self, path: str):
@@ -52,8 +56,22 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         if suffix:
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.sentence_mark = f"([{self._closing_letters()}])([.,])|\n"
         self._forget()
 
+    def _closing_letters(self) -> str:
+        """A character class of the letters that the tokenizer splits from a following full stop.
+
+        Some letters are not among them: normalising takes them apart, and they then end in a mark.
+        """
+        letters = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isalpha()]
+        text = self.tokenizer.normalizer.normalize_str(" ".join(f"{letter}." for letter in letters))
+        stops = {span[0] for piece, span in self.tokenizer.pre_tokenizer.pre_tokenize_str(text) if piece == "."}
+        ends = np.cumsum([len(item) + 1 for item in text.split(" ")]) - 2
+        split = [ord(letter) for letter, end in zip(letters, ends.tolist()) if end in stops]
+        first, last = runs(np.bincount(split, minlength=sys.maxunicode + 1) > 0)
+        return "".join(f"\\x{{{a:X}}}-\\x{{{b - 1:X}}}" for a, b in zip(first.tolist(), last.tolist()))
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.empty(0, dtype=np.uint32)
@@ -89,7 +107,7 @@ class WordTokenizer:
         """The ids of all texts in one array, and how many belong to each text."""
         if len(self.known) > _REMEMBERED_WORDS:
             self._forget()
-        spaced = pc.replace_substring_regex(texts, pattern=r"(\pL)([.,])|\n", replacement=r"\1 \2")
+        spaced = pc.replace_substring_regex(texts, pattern=self.sentence_mark, replacement=r"\1 \2")
         split = pc.split_pattern(spaced, " ")
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
