@@ -8,6 +8,7 @@ runs: ids, counts and verdicts instead of texts.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from wardlake.llm.code_search import nearest_codes, sign_code
 from wardlake.llm.language import identify_languages, language_profiles
 from wardlake.llm.licenses import license_scan
 from wardlake.llm.line_dedup import drop_repeated_lines
+from wardlake.llm.manifest import fold_proof, leaf_digest, merkle_manifest, proof_digest
 from wardlake.llm.mixing import mix_sources
 from wardlake.llm.packing import pack_documents
 from wardlake.llm.quality_model import quality_score, train_quality_model
@@ -116,3 +118,22 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies among the training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return pack_documents(_table(spark, root, "documents"), tokenizer, DOCUMENT_END, with_ids=False)
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digests that let anyone check a document against the whole table, with a trial of the check.
+
+    For every fifth document, by checksum of its id, the trial presents a text whose
+    capital letters were lost; ``verified`` tells whether the presented document still
+    leads to the root.
+    """
+    docs = _table(spark, root, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    columns = ("doc_id", "source", "lang", "n_chars")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = leaf_digest([*columns, "text"])
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"),
+                         F.when(altered, leaf_digest([*columns, lowered])).otherwise(leaf).alias("presented"))
+    return merkle_manifest(leaves).select(
+        "doc_id", "leaf", "subroot", "root", proof_digest("proof").alias("proof_sha256"),
+        fold_proof("presented", "proof").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
