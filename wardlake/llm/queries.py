@@ -24,6 +24,7 @@ from wardlake.llm.quality_model import quality_score, train_quality_model
 from wardlake.llm.quality_rules import quality_signals
 from wardlake.llm.simhash import near_duplicates
 from wardlake.llm.url_filter import ListRule, filter_urls
+from wardlake.llm.whitening import fit_whitening, whiten, whole_steps
 from wardlake.sources.tables import table_path
 
 URL_RULES = (
@@ -137,3 +138,21 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     return merkle_manifest(leaves).select(
         "doc_id", "leaf", "subroot", "root", proof_digest("proof").alias("proof_sha256"),
         fold_proof("presented", "proof").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding in the four directions in which the table varies most, one row per direction.
+
+    ``deviation`` is NULL where it is too large for a long, which takes millions of vectors.
+    """
+    vectors = _table(spark, root, "embeddings").select("vec_id", whole_steps("embedding").alias("steps")).filter(
+        "steps is not null")
+    model = fit_whitening(vectors)
+    shares = [float(v / model.total_variance) for v in model.variances]
+    found = whiten(vectors, model).select(
+        "vec_id", F.col("whitened.deviation").try_cast("long").alias("deviation"),
+        F.posexplode("whitened.scores").alias("at", "whitened"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
