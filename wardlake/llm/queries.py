@@ -20,6 +20,7 @@ from wardlake.llm.line_dedup import drop_repeated_lines
 from wardlake.llm.manifest import fold_proof, leaf_digest, merkle_manifest, proof_digest
 from wardlake.llm.mixing import mix_sources
 from wardlake.llm.packing import pack_documents
+from wardlake.llm.personal_data import KINDS, find_personal_data
 from wardlake.llm.quality_model import quality_score, train_quality_model
 from wardlake.llm.quality_rules import quality_signals
 from wardlake.llm.simhash import near_duplicates
@@ -156,3 +157,17 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
         F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"),
         F.lit(model.identity_error).alias("identity_error"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds contact details, or words that give them away."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    spans = F.col("personal_data.spans")
+    entities = F.filter(spans, lambda s: s["kind"] != "term")
+
+    def listed(found):
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return find_personal_data(docs, with_text=False).select(
+        "doc_id", *(F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in KINDS),
+        F.sha2(listed(entities), 256).alias("base_sha256"), listed(spans).alias("spans"))
