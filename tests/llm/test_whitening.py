@@ -47,12 +47,24 @@ def test_bidiagonal_form_keeps_singular_values():
                        np.linalg.svd(matrix, compute_uv=False))
 
 
-def test_whitened_rows_equal_a_dense_solver(spark):
+@pytest.fixture()
+def many_partitions(spark):
+    """Small tables stay spread over more tasks than triangles are merged at once."""
+    before = {name: spark.conf.get(name) for name in
+              ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "70")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_whitened_rows_equal_a_dense_solver(spark, many_partitions):
     rng = np.random.default_rng(8)
     vectors = (rng.normal(size=(300, 6)) @ rng.normal(size=(6, 6)) + 3).tolist()
     rows = [*enumerate(vectors), *((1000, vectors[0]) for _ in range(200)), (2000, None), (2001, [1.0, None] * 3),
             (2002, [1.0, float("nan")] * 3), (2003, [float("-inf")] * 6)]
-    table = spark.createDataFrame(rows, "vec_id long, v array<double>").withColumn("steps", whole_steps("v")).repartition(70)
+    table = spark.createDataFrame(rows, "vec_id long, v array<double>").withColumn("steps", whole_steps("v"))
     model = fit_whitening(table)
     x = np.unique(np.floor(np.array(vectors) * 256).astype(int), axis=0)
     centred = x - x.mean(axis=0)

@@ -215,16 +215,15 @@ def _triangle(fitted: DataFrame, mean: np.ndarray) -> np.ndarray:
         if len(r):
             yield pa.RecordBatch.from_pydict({"r": [r.ravel()]})
 
-    def merge(table: pa.Table) -> pa.Table:
+    def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         rows = np.concatenate([np.asarray(r.values).reshape(-1, width) for r in table["r"]])
-        return pa.table({"r": [np.linalg.qr(rows, mode="r").ravel()]})
+        return pa.table({"r": [np.linalg.qr(rows, mode="r").ravel()], "part": [key[0].as_py()]})
 
     parts = reliable_checkpoint(fitted.mapInArrow(reduce, "r array<double>").select(
         "r", F.spark_partition_id().alias("part")))
     while parts.count() > 1:
-        parts = reliable_checkpoint(parts.groupBy(F.floor(F.col("part") / _TRIANGLES_PER_TASK).alias("part")).applyInArrow(
-            lambda key, table: merge(table).append_column("part", pa.array([key[0].as_py()], pa.int64())),
-            "r array<double>, part long"))
+        grouped = parts.select("r", F.floor(F.col("part") / _TRIANGLES_PER_TASK).alias("group")).groupBy("group")
+        parts = reliable_checkpoint(grouped.applyInArrow(merge, "r array<double>, part long"))
     return np.array(parts.first().r).reshape(-1, width)
 
 
