@@ -167,7 +167,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
     def listed(found):
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind):
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return find_personal_data(docs, with_text=False).select(
-        "doc_id", *(F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-                    for kind in KINDS),
+        "doc_id", *map(number, KINDS),
         F.sha2(listed(entities), 256).alias("base_sha256"), listed(spans).alias("spans"))
