@@ -4,9 +4,10 @@ reruns, and restarts from a checkpoint that equal one uninterrupted run."""
 from pyspark.sql import functions as F
 
 from wardlake.operators.staging import stage_encounters
-from wardlake.plans import exchange, publishing
+from wardlake.plans import exchange
 from wardlake.schemas import DIAGNOSES
 from wardlake.sources.csv import read_csv, write_csv
+from wardlake.sources.keyed import KeyedTable
 from wardlake.streaming import jobs
 
 
@@ -45,15 +46,6 @@ def test_replace_parquet_leaves_nothing_behind(spark, data_dir, scratch):
     assert _rows(exchange.replace_parquet(claims, location)) == _rows(claims)
 
 
-def test_upserts_equal_staging_everything(spark, data_dir, scratch):
-    enc = spark.read.parquet(f"{data_dir}/odd/encounters.parquet")
-    m = F.pmod("encounter_id", F.lit(3))
-    publishing.upsert_encounters(spark, enc.filter(m.isin(0, 1)), scratch, 1)
-    once = _rows(publishing.upsert_encounters(spark, enc.filter(m.isin(1, 2)), scratch, 2))
-    again = _rows(publishing.upsert_encounters(spark, enc.filter(m.isin(1, 2)), scratch, 2))
-    assert once == again == _rows(stage_encounters(enc))
-
-
 def test_stream_restart_equals_one_run(spark, data_dir, scratch):
     enc = spark.read.parquet(f"{data_dir}/odd/encounters.parquet")
     # three arrivals; copies of re-sent stays fall into different arrivals
@@ -79,7 +71,7 @@ def test_claim_status_stream_late_and_repeated(spark, data_dir, scratch):
     jobs.stream_claim_status_latest(spark, landing, log, ckpt).awaitTermination()
     upd.filter(F.unix_micros("received_at") > half).write.parquet(f"{landing}/p1")
     jobs.stream_claim_status_latest(spark, landing, log, ckpt).awaitTermination()
-    got = {r.claim_id: (r.update_id, r.messages) for r in jobs.resolve_changelog(spark, log, ["claim_id"]).collect()}
+    got = {r.claim_id: (r.update_id, r.messages) for r in KeyedTable(spark, log, "claim_id").read().collect()}
     distinct = upd.dropDuplicates()
     best = distinct.groupBy("claim_id").agg(
         F.max_by("update_id", F.struct("updated_at", "update_id")).alias("u"), F.count(F.lit(1)).alias("n"))

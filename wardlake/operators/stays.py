@@ -78,6 +78,13 @@ def stay_facts(staged: DataFrame, max_days: int = 30, hot_key_rows: int | None =
         "is_30_day_readmission", readmission_flag(max_days=max_days))
 
 
+def readmission_chain(stays: DataFrame, max_days: int = 30, hot_key_rows: int | None = None) -> DataFrame:
+    """Adds the previous discharge, the gap and the 30-day flag to stays with parsed dates."""
+    prev = previous_in_sequence(stays, key="patient_id", order=["admission_date", "encounter_id"],
+                                carry={"discharge_date": "prev_discharge_date"}, hot_key_rows=hot_key_rows)
+    return readmission_gap(prev).withColumn("is_30_day_readmission", readmission_flag(max_days=max_days))
+
+
 def readmission_risk(staged: DataFrame, max_days: int = 30,
                      hot_key_rows: int | None = None) -> DataFrame:
     """Per staged encounter: previous discharge, gap and the 30-day flag.

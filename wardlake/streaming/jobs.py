@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.functions.dates import parse_admission_date
 from wardlake.functions.numbers import amount
 from wardlake.schemas import ENCOUNTERS, CLAIM_UPDATES, STAGED_ENCOUNTER_COLUMNS
+from wardlake.sources.keyed import KeyedTable
 
 
 def read_landing(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,21 +23,13 @@ def read_landing(spark: SparkSession, landing: str, table: str, files_per_batch:
     return reader.parquet(landing)
 
 
-def _changelog_writer(location: str):
+def _upsert_into(location: str, key: str):
+    """A sink that keeps one current table. A batch delivered again after a stop replaces the same rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{location.rstrip('/')}/batch={batch_id}")
+        KeyedTable(batch.sparkSession, location, key).upsert(batch)
     return write
 
 
-def resolve_changelog(spark: SparkSession, location: str, keys: list[str]) -> DataFrame:
-    """The current table of a changelog: for each key, the row of the latest batch."""
-    log = spark.read.parquet(location)
-    cols = [c for c in log.columns if c not in ("_batch", "batch")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
-    return latest.select("_r.*")
-
-
 def _start(df: DataFrame, name: str, checkpoint: str, mode: str, sink, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -59,22 +52,23 @@ def stream_encounter_staging(spark: SparkSession, landing: str, table: str, chec
     return _start(staged, "stream_encounter_staging", checkpoint, "append", table, available_now)
 
 
-def stream_daily_admissions(spark: SparkSession, landing: str, changelog: str, checkpoint: str,
+def stream_daily_admissions(spark: SparkSession, landing: str, table: str, checkpoint: str,
                             files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Admissions per parsed admission date, each encounter_id counted once."""
+    """Keep admissions per parsed admission date in ``table``, each encounter_id counted once."""
     raw = read_landing(spark, landing, "encounters", files_per_batch)
     firsts = raw.dropDuplicates(["encounter_id"]).select(parse_admission_date("admission_date").alias("admission_date"))
     counts = firsts.filter(F.col("admission_date").isNotNull()).groupBy("admission_date").agg(
         F.count(F.lit(1)).alias("admissions"))
-    return _start(counts, "stream_daily_admissions", checkpoint, "update", _changelog_writer(changelog),
+    return _start(counts, "stream_daily_admissions", checkpoint, "update", _upsert_into(table, "admission_date"),
                   available_now)
 
 
-def stream_claim_status_latest(spark: SparkSession, landing: str, changelog: str, checkpoint: str,
+def stream_claim_status_latest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                                files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Latest adjudication state per claim (greatest updated_at, then update_id),
-    with the count of distinct messages; re-deliveries count once and late
-    messages still win when they are the latest."""
+    """Keep the latest adjudication state per claim (greatest updated_at, then update_id) in
+    ``table``, with the count of distinct messages; re-deliveries count once and late
+    messages still win when they are the latest. Each batch rewrites only the parts of
+    the table that its claims fall into."""
     msgs = read_landing(spark, landing, "claim_updates", files_per_batch).dropDuplicates(["update_id"])
     order = F.struct("updated_at", "update_id")
     payload = F.struct("update_id", "claim_status", "allowed_amount", "paid_amount", "updated_at")
@@ -82,28 +76,27 @@ def stream_claim_status_latest(spark: SparkSession, landing: str, changelog: str
     out = latest.select(
         "claim_id", "_m.update_id", "_m.claim_status", amount("_m.allowed_amount").alias("allowed_amount"),
         amount("_m.paid_amount").alias("paid_amount"), "_m.updated_at", "messages")
-    return _start(out, "stream_claim_status_latest", checkpoint, "update", _changelog_writer(changelog),
+    return _start(out, "stream_claim_status_latest", checkpoint, "update", _upsert_into(table, "claim_id"),
                   available_now)
 
 
-def stream_hourly_claim_updates(spark: SparkSession, landing: str, changelog: str, checkpoint: str,
+def stream_hourly_claim_updates(spark: SparkSession, landing: str, table: str, checkpoint: str,
                                 files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Messages per payer-event hour, late arrivals included, re-deliveries once.
 
-    The stateful aggregate keeps one row per (hour, claim) with its message
-    count; the hourly table is folded from those rows when read.
+    ``table`` keeps one row per hour and claim with its message count; ``hourly_counts``
+    adds them up.
     """
     msgs = read_landing(spark, landing, "claim_updates", files_per_batch).dropDuplicates(["update_id"])
     per_claim = msgs.groupBy(F.window("updated_at", "1 hour").alias("w"), "claim_id").agg(
         F.count(F.lit(1)).alias("messages"))
-    out = per_claim.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "claim_id", "messages")
-    return _start(out, "stream_hourly_claim_updates", checkpoint, "update", _changelog_writer(changelog),
+    out = per_claim.select(F.struct(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                    "claim_id").alias("hour_claim"), "messages")
+    return _start(out, "stream_hourly_claim_updates", checkpoint, "update", _upsert_into(table, "hour_claim"),
                   available_now)
 
 
-def hourly_counts(spark: SparkSession, changelog: str) -> DataFrame:
-    """Fold the (hour, claim) changelog into one row per hour."""
-    current = resolve_changelog(spark, changelog, ["window_start", "window_end", "claim_id"])
-    return current.groupBy("window_start", "window_end").agg(
+def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Messages and claims per hour, from the table that ``stream_hourly_claim_updates`` keeps."""
+    return KeyedTable(spark, table, "hour_claim").read().groupBy("hour_claim.window_start", "hour_claim.window_end").agg(
         F.sum("messages").cast("long").alias("messages"), F.count(F.lit(1)).alias("claims"))
