@@ -37,6 +37,13 @@ def _one_row_per_stay(stays: DataFrame) -> DataFrame:
     return stays.groupBy("encounter_id").agg(best).select("encounter_id", "stay.*")
 
 
+def _patients_concerned(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The patients of a batch, and those under whom its stays were stored before."""
+    resent = stored.select("encounter_id", "patient_id").join(
+        incoming.select(F.col("encounter_id").alias("_id")), F.col("encounter_id").eqNullSafe(F.col("_id")), "left_semi")
+    return reliable_checkpoint(incoming.select("patient_id").unionByName(resent.select("patient_id")).distinct())
+
+
 def refresh_readmission_risk(spark: SparkSession, batch: DataFrame, location: str, parts: int = DEFAULT_PARTS,
                              max_days: int = 30) -> DataFrame:
     """Add a batch of raw encounters to the stored readmission mart and return what changed.
@@ -55,38 +62,35 @@ def refresh_readmission_risk(spark: SparkSession, batch: DataFrame, location: st
     incoming = reliable_checkpoint(_one_row_per_stay(batch.select(
         "encounter_id", "patient_id", parse_admission_date("admission_date").alias("admission_date"),
         iso_date("discharge_date").alias("discharge_date"))))
-    stored = table.read()
+    part, stored = table.part_of(), table.read()
     if stored is None:
-        stored = spark.createDataFrame([], readmission_chain(incoming).select(*RISK_COLUMNS).schema)
-    # A stay may have been stored under another patient; that patient's chain changes too.
-    resent = stored.select("encounter_id", "patient_id").join(
-        incoming.select(F.col("encounter_id").alias("_id")), F.col("encounter_id").eqNullSafe(F.col("_id")), "left_semi")
-    patients = reliable_checkpoint(incoming.select("patient_id").unionByName(resent.select("patient_id")).distinct())
-    touched = parts_in(patients, table.part_of())
-
-    known = (table.read(touched) if table.version() else stored).select(*RISK_COLUMNS)
-    concerned = known["patient_id"].eqNullSafe(patients["patient_id"])
-    before = reliable_checkpoint(known.join(patients, concerned, "left_semi"))
-    stays = incoming.columns
-    after = reliable_checkpoint(readmission_chain(
-        _one_row_per_stay(before.select(*stays).unionByName(incoming)), max_days).select(*RISK_COLUMNS))
-
+        stays, others = incoming, None
+        before = readmission_chain(incoming.limit(0))
+    else:
+        patients = _patients_concerned(stored, incoming)
+        known = table.read(parts_in(patients, part))
+        same = known["patient_id"].eqNullSafe(patients["patient_id"])
+        before, others = known.join(patients, same, "left_semi"), known.join(patients, same, "left_anti")
+        stays = _one_row_per_stay(before.select(*incoming.columns).unionByName(incoming))
+    after = readmission_chain(stays, max_days).select(*RISK_COLUMNS)
     old = before.select(F.struct(*RISK_COLUMNS).alias("old"))
-    compared = after.join(old, F.col("encounter_id").eqNullSafe(F.col("old.encounter_id")), "left")
-    changed = reliable_checkpoint(compared.filter(~F.struct(*RISK_COLUMNS).eqNullSafe(F.col("old"))))
+    compared = reliable_checkpoint(after.join(old, F.col("encounter_id").eqNullSafe(F.col("old.encounter_id")), "left"))
+    changed = compared.filter(~F.struct(*RISK_COLUMNS).eqNullSafe(F.col("old")))
     changes = changed.select(
         "encounter_id", "patient_id", F.when(F.col("old").isNull(), "new").otherwise("updated").alias("change"),
         F.col("old.prev_discharge_date").alias("old_prev_discharge_date"), "prev_discharge_date",
         F.col("old.is_30_day_readmission").alias("old_is_30_day_readmission"), "is_30_day_readmission")
 
-    part = table.part_of()
-    moved_from = changed.filter("old is not null").select(table.part_of("old.patient_id").alias("part"))
-    stale = sorted({*parts_in(changed, part), *parts_in(moved_from, F.col("part"))})
+    # Where a stay moved to another patient, the part that it left changes as well.
+    left = F.when(F.col("old").isNotNull(), table.part_of("old.patient_id"))
+    stale = parts_in(changed.select(F.explode(F.array_compact(F.array(part, left))).alias("part")), F.col("part"))
     if not stale:
         return changes
     feed = f"{location.rstrip('/')}/readmission_risk_changes/batch={table.version() + 1}"
     write_parquet(changes, feed)
-    rows = reliable_checkpoint(known.join(patients, concerned, "left_anti").unionByName(after).filter(part.isin(stale)))
+    rows = compared.select(*RISK_COLUMNS)
+    if others is not None:
+        rows = rows.unionByName(others).filter(part.isin(stale))
     filled = parts_in(rows, part)
     table.replace_parts(rows, filled, emptied=set(stale) - set(filled))
     return read_parquet(spark, feed)
