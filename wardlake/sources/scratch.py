@@ -58,6 +58,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
             spark.conf.set(_CLEAN_SHUFFLES, before)
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
 def remove_work(spark: SparkSession, location: str) -> None:
     """Remove a folder that ``work_location`` gave to the calling job in this run."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
