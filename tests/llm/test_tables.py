@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+from wardlake.llm import code_search
 from wardlake.llm.code_search import nearest_codes, sign_code
 from wardlake.llm.line_dedup import drop_repeated_lines
 from wardlake.llm.mixing import mix_sources, mixed_documents
@@ -196,21 +197,30 @@ def test_every_letter_before_a_full_stop_or_comma_keeps_its_token_ids(spark):
     assert found == {i: encoding.ids + [2] for i, encoding in enumerate(expected)}
 
 
-def test_nearest_codes_equal_brute_force(spark):
+@pytest.mark.parametrize("components", [1, 20, 64, 384])
+def test_nearest_codes_equal_brute_force(spark, monkeypatch, components):
+    # Small cells, so that the search takes several radii and splits the cell of the copies.
+    monkeypatch.setattr(code_search, "CODES_PER_CELL", 20)
+    monkeypatch.setattr(code_search, "_LARGEST_CELL", 40)
     rng = np.random.default_rng(2)
-    codes = [int(c) for c in rng.integers(-2 ** 63, 2 ** 63 - 1, 60)] * 2 + [7] * 30
-    rows = spark.createDataFrame([*enumerate(codes), (None, 1), (999, None)], "id long, code long")
+    vectors = np.repeat(rng.normal(size=(30, components)), 10, axis=0)
+    vectors[rng.random(vectors.shape) < 0.03] *= -1
+    vectors = np.concatenate([vectors, np.repeat(vectors[:1], 40, axis=0)])
+    table = [*enumerate(vectors.tolist()), (None, [1.0]), (999, None)]
+    rows = spark.createDataFrame(table, "id long, v array<double>").withColumn("code", sign_code("v"))
     found = nearest_codes(rows, rows.filter("id % 20 = 0"), k=5).collect()
-    expected = {(q, k + 1, i, d) for q in range(0, 150, 20) for k, (d, i) in enumerate(sorted(
-        (((codes[q] ^ c) % (1 << 64)).bit_count(), i) for i, c in enumerate(codes))[:5])}
+    bits = vectors > 0
+    expected = {(q, rank + 1, i, d) for q in range(0, len(bits), 20) for rank, (d, i) in enumerate(sorted(
+        (int((bits[q] ^ code).sum()), i) for i, code in enumerate(bits))[:5])}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
-def test_vectors_longer_than_a_code_are_an_error(spark):
-    rows = spark.createDataFrame([([1.0] + [-1.0] * 62 + [1.0],), (None,)], "v array<double>")
-    assert [r.code for r in rows.select(sign_code("v").alias("code")).collect()] == [1 - 2 ** 63, None]
-    with pytest.raises(Exception, match="more than 64 components"):
-        spark.createDataFrame([([1.0] * 65,)], "v array<double>").select(sign_code("v")).collect()
+def test_codes_of_few_rows(spark):
+    rows = spark.createDataFrame([(1, [1.0] + [-1.0] * 62 + [1.0] * 2), (2, []), (3, None)], "id long, v array<double>")
+    coded = rows.withColumn("code", sign_code("v"))
+    assert [r.code for r in coded.orderBy("id").collect()] == [[1 - 2 ** 63, 1], [0], None]
+    assert sorted(map(tuple, nearest_codes(coded, coded).collect())) == [(1, 1, 1, 0), (1, 2, 2, 3), (2, 1, 2, 0), (2, 2, 1, 3)]
+    assert nearest_codes(coded.limit(0), coded).collect() == nearest_codes(coded, coded.limit(0)).collect() == []
 
 
 def test_url_rules_and_purity(spark):
