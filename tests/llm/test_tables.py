@@ -120,6 +120,12 @@ def test_one_of_two_matching_lines_stays_when_their_rows_share_an_id(spark):
     assert sorted(bool(r.text) for r in result.collect()) == [False, True]
 
 
+def test_a_text_of_very_many_lines(spark):
+    lines = [f"line {i % 150_000}" for i in range(200_000)]  # made up; the last 50,000 repeat the first ones
+    result = drop_repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"))
+    assert result.first().text == "\n".join(lines[:150_000])
+
+
 def test_repeated_lines_equal_brute_force(spark):
     docs, rows = _documents(spark)
     kept = _without_repeated_lines(rows)

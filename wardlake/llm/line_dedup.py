@@ -283,6 +283,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                          for c in docs.columns), *removed)
 
 
+def _first_places(hashes: Column, gone: Column) -> Column:
+    """For each line of a text, whether it stays: its hash is NULL, or new in the text and not in ``gone``."""
+    def mark(hashes: pa.Array, gone: pa.Array) -> pa.Array:
+        marks = []
+        for lines, known in zip(hashes.to_pylist(), gone.to_pylist()):
+            seen = set(known or ())
+            marks.append(lines and [line is None or _first_time(seen, line) for line in lines])
+        return pa.array(marks, pa.list_(pa.bool_()))
+    mark.__annotations__ = {"hashes": pa.Array, "gone": pa.Array, "return": pa.Array}
+    return F.arrow_udf(mark, "array<boolean>")(hashes, gone)
+
+
 def _without_lines(base: DataFrame, repeats: DataFrame, near: DataFrame) -> DataFrame:
     """Adds ``_lines``, the lines of each text, and ``_kept``, those neither repeated nor in ``near``."""
     # Only a line's first document is listed in ``near``; in all others the line is a repeat.
@@ -292,8 +304,5 @@ def _without_lines(base: DataFrame, repeats: DataFrame, near: DataFrame) -> Data
     gone = F.array_union(F.coalesce("repeats", F.array().cast("array<long>")),
                          F.coalesce("similar", F.array().cast("array<long>")))
     lines = F.split("_text", "\n")
-    hashes = F.transform(lines, _line_hash)
-    marked = joined.withColumn("_gone", gone).withColumn("_lines", lines).withColumn("_hashes", hashes)
-    stays = F.filter("_lines", lambda line, i: F.get("_hashes", i).isNull() | (
-        ~F.array_contains("_gone", F.get("_hashes", i)) & (F.array_position("_hashes", F.get("_hashes", i)) == i + 1)))
-    return marked.withColumn("_kept", stays)
+    marked = joined.withColumn("_lines", lines).withColumn("_new", _first_places(F.transform(lines, _line_hash), gone))
+    return marked.withColumn("_kept", F.filter("_lines", lambda line, i: F.get("_new", i)))
