@@ -51,6 +51,9 @@ _LOWER[65:91] += 32
 _SLOT_BITS = 23
 _SLOT_SHIFT = np.uint64(64 - _SLOT_BITS)
 
+# The terms found in texts are joined, not broadcast, where there are more of them.
+_BROADCAST_TERMS = 500_000
+
 SPANS = T.StructType([
     T.StructField("spans", T.ArrayType(T.StructType([
         T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
@@ -259,6 +262,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", generalise: floa
     terms = reliable_checkpoint(revealing_terms(docs, text_col).filter(F.col("disclosure") >= generalise))
     hashed = docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     held = reliable_checkpoint(_revealing_in_texts(hashed, terms))
+    # Without this, Spark shuffles all texts before it knows that most hold no such term.
+    if held.count() + (held.agg(F.sum(F.size("revealing"))).first()[0] or 0) <= _BROADCAST_TERMS:
+        held = F.broadcast(held)
     fields = SPANS.fields if with_text else SPANS.fields[:1]
     result = T.StructType(fields)
 
