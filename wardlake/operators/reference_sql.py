@@ -306,6 +306,42 @@ SELECT attending_provider_id, icd10_code, stays, """ + _mean1("s", "stays") + ""
 FROM z WHERE attending_provider_id IS NOT NULL AND stays >= 5 AND spread > 0 AND z_score >= 3.0"""
                               .replace("\n, codes", ", codes", 1))
 
+_RETURNS = """
+, known AS (SELECT s.attending_provider_id, l.* FROM los l JOIN staged s USING (encounter_id)
+            WHERE l.patient_id NOT IN (SELECT patient_id FROM patients WHERE lower(trim(last_name)) = 'unknown')),
+done AS (SELECT k.*, (SELECT min(n.admission_date) FROM known n
+                      WHERE n.patient_id = k.patient_id AND n.admission_date >= k.discharge_date
+                        AND (n.admission_date > k.admission_date
+                             OR n.admission_date = k.admission_date AND n.encounter_id > k.encounter_id)) AS return_date
+         FROM known k WHERE k.length_of_stay_days IS NOT NULL)"""
+
+RISK_ADJUSTED_READMISSIONS = _with(_RETURNS + """
+, b AS (SELECT patient_id, any_value(""" + _parse("date_of_birth") + """) AS birth FROM patients GROUP BY 1),
+fp AS (SELECT encounter_id, arg_min(icd10_code, diagnosis_id) AS code FROM primary_dx GROUP BY 1),
+g AS (SELECT d.attending_provider_id, left(fp.code, 1) AS chapter, lower(trim(d.admission_type)) AS kind,
+             CASE WHEN b.birth IS NULL OR b.birth > d.admission_date THEN 'unknown' ELSE
+               CASE WHEN date_part('year', age(d.admission_date, b.birth)) < 18 THEN '0-17'
+                    WHEN date_part('year', age(d.admission_date, b.birth)) < 45 THEN '18-44'
+                    WHEN date_part('year', age(d.admission_date, b.birth)) < 65 THEN '45-64' ELSE '65+' END END AS band,
+             coalesce(d.return_date - d.discharge_date <= 30, false) AS readmitted
+      FROM done d LEFT JOIN b USING (patient_id) LEFT JOIN fp USING (encounter_id)
+      WHERE d.discharge_date <= (SELECT max(admission_date) FROM staged) - 30),
+r AS (SELECT *, avg(readmitted::INT) OVER (PARTITION BY chapter, kind, band) AS risk FROM g)
+SELECT attending_provider_id, count(*) AS stays, count_if(readmitted)::BIGINT AS readmitted, sum(risk) AS expected,
+       CASE WHEN sum(risk) > 0 THEN count_if(readmitted) / sum(risk) END AS ratio
+FROM r GROUP BY 1""")
+
+TIME_TO_READMISSION_CURVE = _with(_RETURNS + """
+, latest AS (SELECT max(admission_date) AS day FROM staged),
+w AS (SELECT lower(trim(admission_type)) AS admission_type, return_date IS NOT NULL AS came_back,
+             coalesce(return_date, (SELECT day FROM latest)) - discharge_date AS time
+      FROM done WHERE discharge_date <= (SELECT day FROM latest)),
+c AS (SELECT k.admission_type, d.day, (SELECT count(*) FROM w WHERE w.admission_type = k.admission_type AND time >= d.day) AS at_risk,
+             (SELECT count(*) FROM w WHERE w.admission_type = k.admission_type AND came_back AND time = d.day) AS returned
+      FROM (SELECT DISTINCT admission_type FROM w) k, (SELECT unnest(range(91))::INT AS day) d)
+SELECT *, 1 - product(CASE WHEN at_risk > 0 THEN 1 - returned / at_risk ELSE 1 END) OVER (
+            PARTITION BY admission_type ORDER BY day) AS returned_share FROM c""")
+
 CLAIMS_COST_SUMMARY = _with(f"""
 SELECT icd10_code, description, insurance_provider, {_money('billed_amount')} AS total_billed,
        {_money('allowed_amount')} AS total_allowed, {_money('paid_amount')} AS total_paid

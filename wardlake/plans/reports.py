@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators import (
-    adjudication, costs, diagnoses as dx, los as los_ops, quality, readmissions, sampling, staging, stays as st,
-    timeline,
+    adjudication, costs, diagnoses as dx, los as los_ops, quality, readmissions, returns, sampling, staging,
+    stays as st, timeline,
 )
 from wardlake.operators.patients import master_patient_index as _mpi
 from wardlake.plans.zones import raw, risk, staged_encounters, stays
@@ -229,6 +229,17 @@ def claim_settlement_lag(spark: SparkSession, root: str) -> DataFrame:
         raw(spark, root, "claims"), raw(spark, root, "claim_updates"), stays(spark, root))
 
 
+# -- returns after a discharge -----------------------------------------------------------------------
+
+def risk_adjusted_readmissions(spark: SparkSession, root: str) -> DataFrame:
+    return returns.risk_adjusted_readmissions(
+        staged_encounters(spark, root), raw(spark, root, "diagnoses"), raw(spark, root, "patients"))
+
+
+def time_to_readmission_curve(spark: SparkSession, root: str) -> DataFrame:
+    return returns.time_to_readmission_curve(staged_encounters(spark, root), raw(spark, root, "patients"))
+
+
 # -- data quality ----------------------------------------------------------------------------------
 
 def validate_raw_tables(spark: SparkSession, root: str) -> DataFrame:
