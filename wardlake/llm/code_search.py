@@ -120,10 +120,12 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, id_col: str
         if len(codes) and len(wanted):
             ids, distances = nearest_in_cell(_matrix(codes["code"], words), codes["id"].to_numpy(),
                                              _matrix(wanted["query"], words), k)
-        found = wanted["query"].take(pa.array(np.repeat(np.arange(len(ids)), ids.shape[1])))
-        return pa.table({"query": found, "neighbor_id": ids.ravel(), "distance": distances.ravel()})
+        # What is farther than the k-th best of the earlier radii can't be among the nearest.
+        near = distances <= wanted["bound"].to_numpy()[:len(ids), None]
+        return pa.table({"query": wanted["query"].take(pa.array(np.nonzero(near)[0])), "neighbor_id": ids[near],
+                         "distance": distances[near]})
 
-    waiting = reliable_checkpoint(asked.select("query").distinct())
+    waiting = reliable_checkpoint(asked.select("query", F.lit(words * _WORD).cast("long").alias("bound")).distinct())
     ranked = Window.partitionBy("query").orderBy("distance", "neighbor_id")
     best = None
     for radius in range(width + 1):
@@ -137,8 +139,10 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, id_col: str
         if radius == width:
             break
         covered = len(segments) * (radius + 1) - 1
-        done = best.filter((F.col("rank") == min(k, count)) & (F.col("distance") <= covered)).select("query")
-        waiting = reliable_checkpoint(waiting.join(done, "query", "left_anti"))
+        last = best.filter(F.col("rank") == min(k, count)).select("query", F.col("distance").alias("_last"))
+        waiting = reliable_checkpoint(waiting.join(last, "query", "left").select(
+            "query", F.coalesce("_last", "bound").alias("bound"), "_last").filter(
+            F.col("_last").isNull() | (F.col("_last") > covered)).drop("_last"))
         if waiting.isEmpty():
             break
     return asked.join(best, "query").select("query_id", "rank", "neighbor_id", "distance")
