@@ -306,6 +306,25 @@ SELECT attending_provider_id, icd10_code, stays, """ + _mean1("s", "stays") + ""
 FROM z WHERE attending_provider_id IS NOT NULL AND stays >= 5 AND spread > 0 AND z_score >= 3.0"""
                               .replace("\n, codes", ", codes", 1))
 
+EPISODE_COST_BY_DIAGNOSIS = _with("""
+, walk AS (
+  SELECT *, sum(CASE WHEN is_30_day_readmission THEN 0 ELSE 1 END) OVER (
+              PARTITION BY patient_id ORDER BY admission_date ASC NULLS FIRST, encounter_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep FROM risk),
+fp AS (SELECT encounter_id, arg_min(icd10_code, diagnosis_id) AS code FROM primary_dx GROUP BY 1),
+opened AS (SELECT w.patient_id, w.ep, w.encounter_id AS first_id, fp.code FROM walk w LEFT JOIN fp USING (encounter_id)
+           WHERE NOT w.is_30_day_readmission),
+sizes AS (SELECT patient_id, ep, count(*) AS stays FROM walk GROUP BY 1, 2),
+billed AS (SELECT o.code, sum(CASE WHEN c.encounter_id = o.first_id THEN c.billed_amount END) AS first,
+                  sum(CASE WHEN c.encounter_id <> o.first_id THEN c.billed_amount END) AS others
+           FROM typed_claims c JOIN walk w USING (encounter_id) JOIN opened o ON o.patient_id = w.patient_id AND o.ep = w.ep
+           GROUP BY 1),
+n AS (SELECT o.code, count(*) AS episodes, count_if(s.stays > 1)::BIGINT AS returned
+      FROM opened o JOIN sizes s ON s.patient_id = o.patient_id AND s.ep = o.ep GROUP BY 1)
+SELECT n.code AS icd10_code, episodes, returned AS episodes_with_return, coalesce(first, 0) AS first_stay_billed,
+       coalesce(others, 0) AS return_billed
+FROM n LEFT JOIN billed ON billed.code IS NOT DISTINCT FROM n.code""")
+
 _RETURNS = """
 , known AS (SELECT s.attending_provider_id, l.* FROM los l JOIN staged s USING (encounter_id)
             WHERE l.patient_id NOT IN (SELECT patient_id FROM patients WHERE lower(trim(last_name)) = 'unknown')),

@@ -236,6 +236,10 @@ def risk_adjusted_readmissions(spark: SparkSession, root: str) -> DataFrame:
         staged_encounters(spark, root), raw(spark, root, "diagnoses"), raw(spark, root, "patients"))
 
 
+def episode_cost_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    return returns.episode_cost_by_diagnosis(risk(spark, root), raw(spark, root, "diagnoses"), raw(spark, root, "claims"))
+
+
 def time_to_readmission_curve(spark: SparkSession, root: str) -> DataFrame:
     return returns.time_to_readmission_curve(staged_encounters(spark, root), raw(spark, root, "patients"))
 
