@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from wardlake.llm import code_search
+from wardlake.llm import code_search, line_dedup
 from wardlake.llm.code_search import nearest_codes, sign_code
 from wardlake.llm.line_dedup import drop_repeated_lines
 from wardlake.llm.mixing import mix_sources, mixed_documents
@@ -72,22 +72,60 @@ def test_one_document_of_each_group_stays_when_ids_are_shared_or_missing(spark):
     assert sorted(kept, key=str) == [(1, "a"), (1, "b"), (None, "c")]
 
 
+def _token_sets(line):
+    """The sets by which a line matches others: its words, its five-word shingles, both or all it has."""
+    words = line.split()
+    if len(words) < 5:
+        return [{tuple(words)}] if words else []
+    shingles = {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+    return [set(words)] * (len(words) <= 60) + [shingles] * (len(words) >= 49)
+
+
 def _without_repeated_lines(rows):
     """The text of each document after comparing every line with all earlier ones."""
     kept, earlier = {}, []
     for i, text, *_ in sorted(set(rows), key=lambda r: r[0]):
         lines = []
         for line in (text or "").split("\n"):
-            words = line.split()
-            shingles = {tuple(words[k:k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))}
-            if not shingles or not any(len(shingles & e) >= 0.8 * len(shingles | e) for e in earlier):
+            sets = _token_sets(line)
+            if not any(len(s & e) >= 0.8 * len(s | e) for s in sets for e in earlier):
                 lines.append(line)
-            if shingles:
-                earlier.append(shingles)
+            earlier += sets
         kept[i] = None if text is None else "\n".join(lines)
     return kept
 
 
+@pytest.mark.parametrize("crowded", [0, 3, 256])
+def test_short_edited_lines_equal_brute_force(spark, monkeypatch, crowded):
+    # Made-up lines of 5 to 48 words, each copied with up to four words changed, and lines of few different words.
+    monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+    rng = np.random.default_rng(11)
+    bases = [[f"w{k}" for k in rng.zipf(1.3, n) % 300] for n in rng.integers(5, 49, 60)]
+    rows = []
+    for i in range(400):
+        words = list(bases[i % 60])
+        for k in rng.integers(0, len(words), rng.integers(0, 5)):
+            words[k] = f"w{rng.integers(0, 300)}"
+        rows.append((i, " ".join(words)))
+    rows += [(500 + i, " ".join(rng.choice(["x", "y", "z", "u"], rng.integers(5, 8)))) for i in range(40)]
+    kept = _without_repeated_lines(rows)
+    assert 60 < sum(map(bool, kept.values())) < len(rows) - 60
+    result = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in result.collect()} == kept
+
+
+def test_one_changed_word_never_hides_a_match(spark):
+    rows = []
+    for n in (10, 30, 48, 49, 60, 61, 80):  # made-up lines, each followed by copies with a changed and an added word
+        words = [f"{n}-{k}" for k in range(n)]
+        changed, longer = [*words], [*words]
+        changed[n // 2] = "other"
+        longer.insert(n // 2, "more")
+        rows += [(n * 10 + at, " ".join(copy)) for at, copy in enumerate((words, changed, longer))]
+    result = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in result.filter("text != ''").collect()} == {n * 10 for n in (10, 30, 48, 49, 60, 61, 80)}
+
+
 def test_lines_of_edited_copies_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = []

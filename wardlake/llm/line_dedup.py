@@ -1,12 +1,18 @@
 """Line deduplication by an exact set-similarity join.
 
-A line is the set of its five-word shingles; a line of one to four words is a single
-shingle of all its words. Two lines match when their sets have a Jaccard similarity
-of at least 0.8; of matching lines the earliest stays. Equal lines are matched by
-hash first, which finds all matches of the short ones. For the others, every line
-lists its shingles from rare to common: lines that match must share one of the first few, and the
-sizes of the sets, the place of the shared shingle and a short signature of each set
-rule out most pairs before the whole sets are compared.
+Two lines match when they have the same tokens but for a few: when the sets of their
+tokens have a Jaccard similarity of at least 0.8. Of matching lines the earliest stays.
+The tokens of a line of 5 to 60 words are its words. Long texts share most words by
+chance, so the tokens of a line of 49 words or more are its five-word shingles. Lines of
+49 to 60 words have a set of each kind and match by either, so that a changed, added or
+lost word never hides a match. Lines of one to four words match when their words are
+equal.
+
+Equal lines are matched by hash first. For the others, every line lists its tokens from
+rare to common: lines that match must share one of the first few. Where a word stands in
+many lines, they must share the next one too, and lines are grouped by both. The sizes of
+the sets, the place of the shared token and a short signature of each set rule out most
+pairs before the whole sets are compared.
 """
 
 from __future__ import annotations
@@ -25,11 +31,20 @@ from wardlake.sources.scratch import reliable_checkpoint
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-
-# Shingles are counted in this many hash buckets; a shingle ranks as its bucket does.
-RARITY_BUCKETS = 1 << 16
-_RARITY_SHIFT = np.uint64(48)
-_BELOW_BUCKET = np.uint64((1 << 48) - 1)
+# Numbers of words at which lines are compared by words, and from which by shingles.
+MIN_WORDS, MAX_WORDS = 5, 60
+MIN_SHINGLED_WORDS = 49
+
+# Tokens are counted in this many hash buckets, half of them for words; a token ranks as its bucket does.
+RARITY_BUCKETS = 1 << 17
+_RARITY_SHIFT = np.uint64(47)
+_BELOW_BUCKET = np.uint64((1 << 47) - 1)
+_WORD = np.uint64(1 << 63)
+# Lines are grouped by one more shared word where more than this many are expected to share those so far.
+CROWDED = 256
+MAX_SHARED_WORDS = 3
+# Turns the hash of a line into that of its set of words.
+_WORD_SET = 0x2545F4914F6CDD1D
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SLICE_BYTES = 1 << 22
 _SIGNATURE_WORDS = 4
@@ -45,8 +60,11 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     return word_hashes(np.frombuffer(data, dtype=np.uint8), ends[:-1], ends[1:])
 
 
-class LineShingles:
-    """The shingles of all lines of some texts, in flat arrays."""
+class LineTokens:
+    """The tokens of all lines of some texts, in flat arrays.
+
+    Line i has two sets, either of which can be empty: 2i of shingles and 2i + 1 of words.
+    """
 
     def __init__(self, texts: pa.Array):
         lines = pc.split_pattern(texts, "\n")
@@ -57,45 +75,79 @@ class LineShingles:
         full = pc.not_equal(flat, "")
         line_of = pc.list_parent_indices(words).filter(full).to_numpy()
         coded = flat.filter(full).dictionary_encode()
-        distinct = _word_hashes(coded.dictionary)
+        distinct = mix(_word_hashes(coded.dictionary))
         hashes = distinct[coded.indices.to_numpy()] if len(coded) else distinct
+        length = np.bincount(line_of, minlength=len(self.lines))[line_of]
         count = max(len(hashes) - SHINGLE_WORDS + 1, 0)
         rolled = np.zeros(count, dtype=np.uint64)
         for k in range(SHINGLE_WORDS):
             rolled = rolled * _STEP + hashes[k:k + count]
-        inside = line_of[:count] == line_of[SHINGLE_WORDS - 1:]
-        self.line_of = line_of[:count][inside]
-        self.shingles = mix(rolled[inside])
+        inside = (line_of[:count] == line_of[SHINGLE_WORDS - 1:]) & (length[:count] >= MIN_SHINGLED_WORDS)
+        by_word = (length >= MIN_WORDS) & (length <= MAX_WORDS)
+        self.set_of = np.concatenate([2 * line_of[:count][inside], 2 * line_of[by_word] + 1])
+        self.tokens = np.concatenate([mix(rolled[inside]) & ~_WORD, hashes[by_word] | _WORD])
 
     def ranked(self, counts: np.ndarray) -> None:
-        """Drops repeats within a line and orders each line's shingles from rare to common."""
+        """Drops repeats within a set and orders each set's tokens from rare to common."""
+        by_count = np.argsort(counts, kind="stable")
         rank = np.empty(RARITY_BUCKETS, dtype=np.uint64)
-        rank[np.argsort(counts, kind="stable")] = np.arange(RARITY_BUCKETS, dtype=np.uint64)
-        # A bucket is a shingle's top bits, so putting its rank in their place keeps shingles apart.
-        keys = rank[self.shingles >> _RARITY_SHIFT] << _RARITY_SHIFT | self.shingles & _BELOW_BUCKET
+        rank[by_count] = np.arange(RARITY_BUCKETS, dtype=np.uint64)
+        # A bucket is a token's top bits, so putting its rank in their place keeps tokens apart.
+        keys = rank[self.tokens >> _RARITY_SHIFT] << _RARITY_SHIFT | self.tokens & _BELOW_BUCKET
         order = np.argsort(keys)
-        lines = self.line_of[order]
-        small = lines.astype(np.uint16) if len(self.lines) < 1 << 16 else lines  # sorted much faster
+        sets = self.set_of[order]
+        small = sets.astype(np.uint16) if 2 * len(self.lines) < 1 << 16 else sets  # sorted much faster
         order = order[np.argsort(small, kind="stable")]
-        self.line_of, self.shingles = self.line_of[order], self.shingles[order]
+        self.set_of, self.tokens = self.set_of[order], keys[order]
         fresh = np.ones(len(order), dtype=bool)
-        fresh[1:] = (self.line_of[1:] != self.line_of[:-1]) | (self.shingles[1:] != self.shingles[:-1])
-        self.line_of, self.shingles = self.line_of[fresh], self.shingles[fresh]
-        self.sizes = np.bincount(self.line_of, minlength=len(self.lines))
-        self.place = np.arange(len(self.line_of)) - (np.cumsum(self.sizes) - self.sizes)[self.line_of]
+        fresh[1:] = (self.set_of[1:] != self.set_of[:-1]) | (self.tokens[1:] != self.tokens[:-1])
+        self.set_of, self.tokens = self.set_of[fresh], self.tokens[fresh]
+        self.counts = counts[by_count][self.tokens >> _RARITY_SHIFT]
+        self.sizes = np.bincount(self.set_of, minlength=2 * len(self.lines))
+        self.place = np.arange(len(self.set_of)) - (np.cumsum(self.sizes) - self.sizes)[self.set_of]
+
+    def set_hashes(self, sets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """What identifies each of ``sets`` in the whole table; ``hashes`` are those of the lines."""
+        return hashes[sets >> 1] ^ np.where(sets & 1, _WORD_SET, 0)
+
+    def shared_keys(self, wanted: np.ndarray, commonest: int, crowded: int,
+                    similarity: float) -> tuple[np.ndarray, np.ndarray]:
+        """(position of a set's token, key): sets among ``wanted`` that match have a key in common.
+
+        A key is a rare token, or a common word with the next one or two that two sets
+        share. The commonest word is taken to stand in every line, and words to occur
+        independently; that decides only how sets are grouped, never which ones match.
+        """
+        prefix = self.sizes - np.ceil(similarity * self.sizes - 1e-9).astype(np.int64) + 1
+        first = last = np.flatnonzero((self.place < prefix[self.set_of]) & wanted[self.set_of])
+        keys, expected = self.tokens[first], self.counts[first].astype(float)
+        places, found = [], []
+        for shared in range(1, MAX_SHARED_WORDS + 1):
+            sets = self.set_of[first]
+            # Sets of up to three words match only sets of their own size, which share all words.
+            done = (sets & 1 == 0) | (expected <= crowded) | (shared >= np.minimum(self.sizes[sets], MAX_SHARED_WORDS))
+            places.append(first[done])
+            found.append(keys[done])
+            first, last, keys, expected, sets = (a[~done] for a in (first, last, keys, expected, sets))
+            following = np.maximum(prefix[sets] + shared - 1 - self.place[last], 0)
+            step = np.arange(following.sum()) - np.repeat(np.cumsum(following) - following, following) + 1
+            first, last = np.repeat(first, following), np.repeat(last, following) + step
+            keys = mix(np.repeat(keys, following) * _STEP + self.tokens[last])
+            expected = np.repeat(expected, following) * self.counts[last] / max(commonest, 1)
+        return np.concatenate(places), np.concatenate(found)
 
     def signatures(self) -> np.ndarray:
-        """256 bits per line, each the parity of the number of shingles that fall to it.
+        """256 bits per set, each the parity of the number of tokens that fall to it.
 
-        Shingles that two lines share cancel out, so their signatures differ in no more
-        bits than there are shingles in only one of them.
+        Tokens that two sets share cancel out, so their signatures differ in no more
+        bits than there are tokens in only one of them.
         """
-        signatures = np.zeros((len(self.lines), _SIGNATURE_WORDS), dtype=np.uint64)
+        signatures = np.zeros((len(self.sizes), _SIGNATURE_WORDS), dtype=np.uint64)
         filled = np.flatnonzero(self.sizes)
         if len(filled):
             starts = (np.cumsum(self.sizes) - self.sizes)[filled]
-            bits = np.uint64(1) << (self.shingles & np.uint64(63))
-            word = self.shingles >> np.uint64(6) & np.uint64(_SIGNATURE_WORDS - 1)
+            bits = np.uint64(1) << (self.tokens & np.uint64(63))
+            word = self.tokens >> np.uint64(6) & np.uint64(_SIGNATURE_WORDS - 1)
             for k in range(_SIGNATURE_WORDS):
                 signatures[filled, k] = np.bitwise_xor.reduceat(np.where(word == k, bits, np.uint64(0)), starts)
         return signatures.view(np.int64)
@@ -119,13 +171,13 @@ def _slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordB
             first = last
 
 
-def shingle_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How many shingles of all texts fall into each of ``RARITY_BUCKETS`` hash buckets."""
+def token_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """How many tokens of all texts fall into each of ``RARITY_BUCKETS`` hash buckets."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(RARITY_BUCKETS, dtype=np.int64)
         for batch in _slices(batches, "text"):
-            shingles = LineShingles(pc.fill_null(batch["text"], "")).shingles
-            counts += np.bincount((shingles >> _RARITY_SHIFT).astype(np.int64), minlength=RARITY_BUCKETS)
+            tokens = LineTokens(pc.fill_null(batch["text"], "")).tokens
+            counts += np.bincount((tokens >> _RARITY_SHIFT).astype(np.int64), minlength=RARITY_BUCKETS)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"bucket": used, "n": counts[used]})
 
@@ -164,48 +216,55 @@ def _first_time(seen: set[int], line: int) -> bool:
 
 
 def _prefixes(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """(token, line, key, at, size, place): the rare shingles by which each new line can be found."""
+    """(token, line, key, at, size, place): the keys by which each token set of a new line can be found.
+
+    ``line`` identifies the set, ``place`` is that of the key's first token.
+    """
+    commonest, crowded = int(rarity[RARITY_BUCKETS // 2:].max()), CROWDED
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, "_text"):
-            found = LineShingles(pc.fill_null(batch["_text"], ""))
+            found = LineTokens(pc.fill_null(batch["_text"], ""))
             found.ranked(rarity)
             hashes = line_hashes(found.lines)
             known = [set(r or ()) for r in batch["repeats"].to_pylist()]
             new = np.array([_first_time(known[t], h) for h, t in zip(hashes.tolist(), found.text_of.tolist())],
                            dtype=bool)
-            length = found.sizes - np.ceil(similarity * found.sizes - 1e-9).astype(np.int64) + 1
-            used = (found.place < length[found.line_of]) & new[found.line_of]
-            line = found.line_of[used]
+            used, tokens = found.shared_keys(new.repeat(2), commonest, crowded, similarity)
+            sets = found.set_of[used]
+            line = sets >> 1
             keys = batch["_key"].to_numpy()
             yield pa.RecordBatch.from_pydict({
-                "token": found.shingles[used].view(np.int64), "line": hashes[line], "key": keys[found.text_of[line]],
+                "token": tokens.view(np.int64), "line": found.set_hashes(sets, hashes), "key": keys[found.text_of[line]],
                 "at": (line - np.searchsorted(found.text_of, found.text_of[line])).astype(np.int32),
-                "size": found.sizes[line].astype(np.int32), "place": found.place[used].astype(np.int32)})
+                "size": found.sizes[sets].astype(np.int32), "place": found.place[used].astype(np.int32)})
     return docs.mapInArrow(emit, "token long, line long, key long, at int, size int, place int")
 
 
-def _shingle_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(line, shingles, signature) of the lines listed in each document's ``wanted``."""
+def _token_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """(line, tokens, signature) of the sets listed in each document's ``wanted``."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, "_text"):
-            found = LineShingles(pc.fill_null(batch["_text"], ""))
+            found = LineTokens(pc.fill_null(batch["_text"], ""))
             found.ranked(rarity)
-            hashes = line_hashes(found.lines)
+            filled = np.flatnonzero(found.sizes)
+            hashes = found.set_hashes(filled, line_hashes(found.lines))
             wanted = [set(w) for w in batch["wanted"].to_pylist()]
-            pick = np.flatnonzero([h in wanted[t] for h, t in zip(hashes.tolist(), found.text_of.tolist())])
+            pick = np.array([h in wanted[t] for h, t in zip(hashes.tolist(), found.text_of[filled >> 1].tolist())],
+                            dtype=bool)
             ends = np.cumsum(found.sizes)
-            sets = [found.shingles[ends[i] - found.sizes[i]:ends[i]].view(np.int64) for i in pick]
-            signatures = found.signatures()[pick]
+            sets = [found.tokens[ends[i] - found.sizes[i]:ends[i]].view(np.int64) for i in filled[pick]]
+            signatures = found.signatures()[filled[pick]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[pick]), pa.array(sets, pa.list_(pa.int64())),
-                 pa.array(list(signatures), pa.list_(pa.int64()))], names=["line", "shingles", "signature"])
-    return docs.mapInArrow(emit, "line long, shingles array<long>, signature array<long>").dropDuplicates(["line"])
+                 pa.array(list(signatures), pa.list_(pa.int64()))], names=["line", "tokens", "signature"])
+    return docs.mapInArrow(emit, "line long, tokens array<long>, signature array<long>").dropDuplicates(["line"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """(line, key) of each pair whose whole sets are similar enough."""
-    a = sets.select(F.col("line").alias("_a"), F.col("shingles").alias("_sa"))
-    b = sets.select(F.col("line").alias("_b"), F.col("shingles").alias("_sb"))
+    a = sets.select(F.col("line").alias("_a"), F.col("tokens").alias("_sa"))
+    b = sets.select(F.col("line").alias("_b"), F.col("tokens").alias("_sb"))
     both = pairs.join(a, F.col("line") == F.col("_a")).join(b, F.col("earlier") == F.col("_b"))
     shared = F.size(F.array_intersect("_sa", "_sb"))
     return both.filter(shared >= F.lit(similarity) * (F.size("_sa") + F.size("_sb") - shared) - 1e-9).select(
@@ -213,7 +272,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def _can_match(size: Column, place: Column, other_size: Column, other_place: Column, similarity: float) -> Column:
-    """Length and position filters for two lines that share a shingle at these places."""
+    """Length and position filters for two sets that share a token at these places."""
     small, large = F.least(size, other_size), F.greatest(size, other_size)
     possible = F.least(size - place, other_size - other_place) + F.least(place, other_place)
     return (small >= similarity * large - 1e-9) & (
@@ -221,21 +280,21 @@ def _can_match(size: Column, place: Column, other_size: Column, other_place: Col
 
 
 def _few_differ(signature: Column, other: Column, sizes: Column, similarity: float) -> Column:
-    """False when the signatures prove that too many shingles are in only one of two lines."""
+    """False when the signatures prove that too many tokens are in only one of two sets."""
     differing = sum((F.bit_count(signature[k].bitwiseXOR(other[k])) for k in range(_SIGNATURE_WORDS)), F.lit(0))
     return differing <= F.lit((1 - similarity) / (1 + similarity)) * sizes + 1e-9
 
 
 def _near_matches(docs: DataFrame, prefixes: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """(line, key): the lines that are similar to an earlier, different line, and their documents."""
+    """(line, key): the token sets that are similar to one of an earlier, different line, and their documents."""
     token = Window.partitionBy("token")
     # The line's own hash settles the order of lines at one place of rows that share an id.
     ordered = token.orderBy("key", "at", "line")
     shared = reliable_checkpoint(prefixes.withColumn("n", F.count(F.lit(1)).over(token)).withColumn(
         "first", F.first(F.struct("line", "size", "place")).over(ordered)).filter("n > 1"))
     wanted = shared.groupBy(F.col("key").alias("_at")).agg(F.collect_set("line").alias("wanted"))
-    sets = reliable_checkpoint(_shingle_sets(docs.join(wanted, F.col("_key") == F.col("_at")), rarity))
-    # Most later lines match the first line that shares a shingle with them. Only those that
+    sets = reliable_checkpoint(_token_sets(docs.join(wanted, F.col("_key") == F.col("_at")), rarity))
+    # Most later lines match the first line that shares a token with them. Only those that
     # don't are compared with the lines in between.
     later = shared.filter("line != first.line")
     with_first = later.filter(_can_match(
@@ -261,18 +320,21 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with every line removed that matches an earlier one, anywhere in the table.
 
     Lines are in the order of their documents' ids and of their place in the text.
-    Lines without words always stay. Texts keep their other lines as they are; a text may end up empty. A NULL text stays NULL. Documents
+    Lines without words always stay. Texts keep their other lines as they are; a text may
+    end up empty. A NULL text stays NULL. ``similarity`` is above 0.75. Documents
     without an id stand at a place set by a hash of their text, and rows that share
     an id count as one document, whose common lines each of them keeps. With
     ``removed_col`` the number of removed lines is added under that name; all columns
     of ``docs`` are kept.
     """
+    if similarity <= 0.75:
+        raise ValueError("similarity must be above 0.75, so that very short lines only match lines of their length")
     # The other columns travel in one struct, where no name can clash with those used here.
     others = [c for c in docs.columns if c != text_col]
     base = docs.select(F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("_key"),
                        F.col(text_col).alias("_text"), F.struct(*others).alias("_row"))
     plain = base.select("_key", "_text")
-    rarity = shingle_rarity(docs, text_col)
+    rarity = token_rarity(docs, text_col)
     repeats = reliable_checkpoint(_repeats(plain))
     named = repeats.select(F.col("_key").alias("_at"), "repeats")
     new_lines = _prefixes(plain.join(named, F.col("_key") == F.col("_at"), "left").drop("_at"), rarity, similarity)
@@ -298,7 +360,9 @@ def _first_places(hashes: Column, gone: Column) -> Column:
 def _without_lines(base: DataFrame, repeats: DataFrame, near: DataFrame) -> DataFrame:
     """Adds ``_lines``, the lines of each text, and ``_kept``, those neither repeated nor in ``near``."""
     # Only a line's first document is listed in ``near``; in all others the line is a repeat.
-    similar = near.groupBy(F.col("key").alias("_near_key")).agg(F.collect_set("line").alias("similar"))
+    similar = near.groupBy(F.col("key").alias("_near_key")).agg(F.collect_set("line").alias("sets"))
+    # The hash of a set of words is turned back into that of its line; those of other sets turn into no line's.
+    similar = similar.withColumn("similar", F.concat("sets", F.transform("sets", lambda s: s.bitwiseXOR(F.lit(_WORD_SET)))))
     joined = base.join(repeats, F.col("_key") == F.col("_at"), "left").join(
         similar, F.col("_key") == F.col("_near_key"), "left")
     gone = F.array_union(F.coalesce("repeats", F.array().cast("array<long>")),
