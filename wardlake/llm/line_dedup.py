@@ -41,7 +41,7 @@ _RARITY_SHIFT = np.uint64(47)
 _BELOW_BUCKET = np.uint64((1 << 47) - 1)
 _WORD = np.uint64(1 << 63)
 # Lines are grouped by one more shared word where more than this many are expected to share those so far.
-CROWDED = 256
+CROWDED = 64
 MAX_SHARED_WORDS = 3
 # Turns the hash of a line into that of its set of words.
 _WORD_SET = 0x2545F4914F6CDD1D
@@ -272,11 +272,23 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def _can_match(size: Column, place: Column, other_size: Column, other_place: Column, similarity: float) -> Column:
-    """Length and position filters for two sets that share a token at these places."""
-    small, large = F.least(size, other_size), F.greatest(size, other_size)
-    possible = F.least(size - place, other_size - other_place) + F.least(place, other_place)
-    return (small >= similarity * large - 1e-9) & (
-        possible >= F.lit(similarity / (1 + similarity)) * (size + other_size) - 1e-9)
+    """Length and position filters for two sets whose first shared token stands at these places."""
+    return (other_size <= _largest_match(size, place, similarity)) & (
+        size <= _largest_match(other_size, other_place, similarity))
+
+
+def _largest_match(size: Column, place: Column, similarity: float) -> Column:
+    """The size up to which another set can match one that shares nothing before ``place``."""
+    return F.lit(1 + 1 / similarity) * (size - place) - size + 1e-6
+
+
+def _with_partners(prefixes: DataFrame, similarity: float) -> DataFrame:
+    """The rows with another of the same token that the length and position filters may let pass."""
+    by_size = Window.partitionBy("token").orderBy("size")
+    largest = _largest_match(F.col("size"), F.col("place"), similarity)
+    return prefixes.withColumn("next", F.lead("size").over(by_size)).withColumn(
+        "reach", F.max(largest).over(by_size.rowsBetween(Window.unboundedPreceding, -1))).filter(
+        (F.col("next") <= largest) | (F.col("reach") >= F.col("size"))).drop("next", "reach")
 
 
 def _few_differ(signature: Column, other: Column, sizes: Column, similarity: float) -> Column:
@@ -290,7 +302,7 @@ def _near_matches(docs: DataFrame, prefixes: DataFrame, rarity: np.ndarray, simi
     token = Window.partitionBy("token")
     # The line's own hash settles the order of lines at one place of rows that share an id.
     ordered = token.orderBy("key", "at", "line")
-    shared = reliable_checkpoint(prefixes.withColumn("n", F.count(F.lit(1)).over(token)).withColumn(
+    shared = reliable_checkpoint(_with_partners(prefixes, similarity).withColumn("n", F.count(F.lit(1)).over(token)).withColumn(
         "first", F.first(F.struct("line", "size", "place")).over(ordered)).filter("n > 1"))
     wanted = shared.groupBy(F.col("key").alias("_at")).agg(F.collect_set("line").alias("wanted"))
     sets = reliable_checkpoint(_token_sets(docs.join(wanted, F.col("_key") == F.col("_at")), rarity))
