@@ -95,7 +95,7 @@ def _without_repeated_lines(rows):
     return kept
 
 
-@pytest.mark.parametrize("crowded", [0, 3, 256])
+@pytest.mark.parametrize("crowded", [0, 3, 64])
 def test_short_edited_lines_equal_brute_force(spark, monkeypatch, crowded):
     # Made-up lines of 5 to 48 words, each copied with up to four words changed, and lines of few different words.
     monkeypatch.setattr(line_dedup, "CROWDED", crowded)
@@ -279,17 +279,18 @@ def test_url_rules_and_purity(spark):
     assert all(found[i][2] == "block" for i in range(6, 46)) and re.match("casino", found[6][0])
 
 
-# Made-up pages: one of prose, one of links with a long script.
+# Made-up pages: one of prose, one of key words in a row, one of links with a long script.
 PROSE = "<title>t</title><a href='/'>Home</a><p>" + "Some words of prose. " * 30
+LISTED = "<p>" + "<b>word</b> | offer | " * 90
 LINKS = "<script>" + "var x = 1; " * 90 + "</script>" + "<li><a href='/x'>Another offer to look at</a></li>" * 30
 
 
 def test_pages_without_content_are_blocked_on_any_host(spark):
     rows = [(i, f"http://plain.example/{kind}/{i}", html) for i, (kind, html) in enumerate(
-        [("text", PROSE), ("links", LINKS), ("short", "<p>Soon.</p>")] * 20 + [("unknown", None)])]
+        [("text", PROSE), ("links", LINKS), ("listed", LISTED), ("short", "<p>Soon.</p>")] * 20 + [("unknown", None)])]
     found = filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), (), html_col="html")
     verdicts = {(r.path.split("/")[1], r.verdict) for r in found.collect()}
-    assert verdicts == {("text", "allow"), ("links", "block"), ("short", "block"), ("unknown", "allow")}
+    assert verdicts == {("text", "allow"), ("links", "block"), ("listed", "block"), ("short", "block"), ("unknown", "allow")}
 
 
 def test_one_unwanted_page_blocks_its_branch(spark):

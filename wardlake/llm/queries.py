@@ -34,7 +34,6 @@ URL_RULES = (
     ListRule("block", "example.com", "/de/"),
     ListRule("allow", "org", "/fr/"),
 )
-UNWANTED_HOST_TERMS = ("casino", "pills", "bets", "spam")
 
 GOOD_SCORE = 0.7
 
@@ -69,8 +68,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block for every page's address."""
-    return filter_urls(_table(spark, root, "pages"), URL_RULES, UNWANTED_HOST_TERMS, html_col="html")
+    """Allow or block for every page's address, by list rules and by what the pages of its branch hold."""
+    return filter_urls(_table(spark, root, "pages"), URL_RULES, html_col="html")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,8 @@ MIN_PURITY = 0.5
 # A page with fewer characters of text (about 50 words), or more of them in links, is unwanted.
 MIN_TEXT_CHARS = 250
 MAX_LINKED_SHARE = 0.5
+# So is one where more of the words are lone signs, as between key words in a row.
+MAX_SIGN_SHARE = 0.2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,13 +64,16 @@ def list_rule(host: Column, path: Column, rules: Sequence[ListRule]) -> Column:
 
 
 def lacks_content(html: str | Column) -> Column:
-    """True for a page with very little text or mostly links; NULL where ``html`` is NULL."""
+    """True for a page with very little text, mostly links or key words in a row; NULL where ``html`` is NULL."""
     shown = F.regexp_replace(html, r"(?is)<!--.*?(?:-->|\z)|<(script|style|title)\b.*?(?:</\1\s*>|\z)", " ")
     unlinked = F.regexp_replace(shown, r"(?is)<a(?=[\s/>]).*?(?:</a\s*>|(?=<a[\s/>])|\z)", " ")
 
     def chars(part: Column) -> Column:
         return F.length(F.regexp_replace(part, r"<[a-zA-Z/!?][^<>]*>|\s+", ""))
-    return (chars(shown) < MIN_TEXT_CHARS) | (chars(unlinked) < (1 - MAX_LINKED_SHARE) * chars(shown))
+    words = F.regexp_replace(shown, r"<[a-zA-Z/!?][^<>]*>", " ")
+    signs = F.regexp_count(words, F.lit(r"(?<!\S)[|/*#>\u2022\u00b7\u00bb](?!\S)"))
+    return (chars(shown) < MIN_TEXT_CHARS) | (chars(unlinked) < (1 - MAX_LINKED_SHARE) * chars(shown)) | (
+        signs > MAX_SIGN_SHARE * F.regexp_count(words, F.lit(r"\S+")))
 
 
 def path_template(path: Column) -> Column:
