@@ -47,6 +47,8 @@ MAX_SHARED_WORDS = 3
 _WORD_SET = 0x2545F4914F6CDD1D
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SLICE_BYTES = 1 << 22
+# Line hashes, with their documents' ids, that are sent to every task rather than shuffling the texts to them.
+MAX_SENT_HASHES = 1 << 22
 _SIGNATURE_WORDS = 4
 _HASH_SEED = 42
 _LONG_LINE = r"^\s*(?:\S+\s+){4}\S"
@@ -207,6 +209,12 @@ def _repeats(docs: DataFrame) -> DataFrame:
         F.collect_set("line").alias("repeats"))
 
 
+def _sent_if_few(hashes: DataFrame, column: str) -> DataFrame:
+    """``hashes``, broadcast in joins when all its arrays and rows together are at most ``MAX_SENT_HASHES``."""
+    number = hashes.agg(F.sum(F.size(column) + 1)).first()[0] or 0
+    return F.broadcast(hashes) if number <= MAX_SENT_HASHES else hashes
+
+
 def _first_time(seen: set[int], line: int) -> bool:
     """True when ``line`` is not in ``seen`` yet, and puts it there."""
     if line in seen:
@@ -304,7 +312,8 @@ def _near_matches(docs: DataFrame, prefixes: DataFrame, rarity: np.ndarray, simi
     ordered = token.orderBy("key", "at", "line")
     shared = reliable_checkpoint(_with_partners(prefixes, similarity).withColumn("n", F.count(F.lit(1)).over(token)).withColumn(
         "first", F.first(F.struct("line", "size", "place")).over(ordered)).filter("n > 1"))
-    wanted = shared.groupBy(F.col("key").alias("_at")).agg(F.collect_set("line").alias("wanted"))
+    wanted = _sent_if_few(reliable_checkpoint(
+        shared.groupBy(F.col("key").alias("_at")).agg(F.collect_set("line").alias("wanted"))), "wanted")
     sets = reliable_checkpoint(_token_sets(docs.join(wanted, F.col("_key") == F.col("_at")), rarity))
     # Most later lines match the first line that shares a token with them. Only those that
     # don't are compared with the lines in between.
@@ -348,7 +357,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     plain = base.select("_key", "_text")
     rarity = token_rarity(docs, text_col)
     repeats = reliable_checkpoint(_repeats(plain))
-    named = repeats.select(F.col("_key").alias("_at"), "repeats")
+    named = _sent_if_few(repeats.select(F.col("_key").alias("_at"), "repeats"), "repeats")
     new_lines = _prefixes(plain.join(named, F.col("_key") == F.col("_at"), "left").drop("_at"), rarity, similarity)
     near = reliable_checkpoint(_near_matches(plain, new_lines, rarity, similarity))
     kept = _without_lines(base, named, near)
@@ -374,7 +383,7 @@ def _without_lines(base: DataFrame, repeats: DataFrame, near: DataFrame) -> Data
     # Only a line's first document is listed in ``near``; in all others the line is a repeat.
     similar = near.groupBy(F.col("key").alias("_near_key")).agg(F.collect_set("line").alias("sets"))
     # The hash of a set of words is turned back into that of its line; those of other sets turn into no line's.
-    similar = similar.withColumn("similar", F.concat("sets", F.transform("sets", lambda s: s.bitwiseXOR(F.lit(_WORD_SET)))))
+    similar = _sent_if_few(similar, "sets").withColumn("similar", F.concat("sets", F.transform("sets", lambda s: s.bitwiseXOR(F.lit(_WORD_SET)))))
     joined = base.join(repeats, F.col("_key") == F.col("_at"), "left").join(
         similar, F.col("_key") == F.col("_near_key"), "left")
     gone = F.array_union(F.coalesce("repeats", F.array().cast("array<long>")),
