@@ -171,6 +171,7 @@ def _slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordB
             last = max(first + 1, int(np.searchsorted(sizes, before + _SLICE_BYTES, side="right")))
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
 
 def token_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -383,7 +384,8 @@ def _without_lines(base: DataFrame, repeats: DataFrame, near: DataFrame) -> Data
     # Only a line's first document is listed in ``near``; in all others the line is a repeat.
     similar = near.groupBy(F.col("key").alias("_near_key")).agg(F.collect_set("line").alias("sets"))
     # The hash of a set of words is turned back into that of its line; those of other sets turn into no line's.
-    similar = _sent_if_few(similar, "sets").withColumn("similar", F.concat("sets", F.transform("sets", lambda s: s.bitwiseXOR(F.lit(_WORD_SET)))))
+    turned = F.transform("sets", lambda s: s.bitwiseXOR(F.lit(_WORD_SET)))
+    similar = _sent_if_few(similar, "sets").withColumn("similar", F.concat("sets", turned))
     joined = base.join(repeats, F.col("_key") == F.col("_at"), "left").join(
         similar, F.col("_key") == F.col("_near_key"), "left")
     gone = F.array_union(F.coalesce("repeats", F.array().cast("array<long>")),
