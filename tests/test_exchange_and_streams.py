@@ -76,3 +76,16 @@ def test_claim_status_stream_late_and_repeated(spark, data_dir, scratch):
     best = distinct.groupBy("claim_id").agg(
         F.max_by("update_id", F.struct("updated_at", "update_id")).alias("u"), F.count(F.lit(1)).alias("n"))
     assert got == {r.claim_id: (r.u, r.n) for r in best.collect()}
+
+
+def test_stream_batch_writes_one_file_per_part(spark, scratch):
+    # made-up messages for the test
+    messages = spark.range(2000).selectExpr(
+        "id AS update_id", "id AS claim_id", "'Paid' AS claim_status", "'1.00' AS allowed_amount", "'1.00' AS paid_amount",
+        "timestamp'2024-01-01 00:00:00' AS updated_at", "timestamp'2024-01-01 00:00:00' AS received_at")
+    messages.write.parquet(f"{scratch}/landing")
+    table = f"{scratch}/latest"
+    jobs.stream_claim_status_latest(spark, f"{scratch}/landing", table, f"{scratch}/ckpt").awaitTermination()
+    files = KeyedTable(spark, table, "claim_id").read().select(F.input_file_name().alias("file")).distinct()
+    assert files.count() == 16
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

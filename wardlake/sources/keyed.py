@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.sources.scratch import reliable_checkpoint
+from wardlake.sources.scratch import reliable_checkpoint, session_settings
 
 DEFAULT_PARTS = 16
 
@@ -76,14 +76,16 @@ class KeyedTable:
         ``rows`` has one row per key. The same batch again leaves the table with the same rows.
         """
         rows = reliable_checkpoint(rows)
-        touched = parts_in(rows, self.part_of())
-        if not touched and self._current():
-            return
-        stored = self.read(touched)
-        if stored is not None:
-            same = stored[self.key].eqNullSafe(rows[self.key])
-            rows = stored.join(rows, same, "left_anti").unionByName(rows)
-        self.replace_parts(rows, touched)
+        # A stream turns this off for its batches; without it, every task writes a file into every part.
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            touched = parts_in(rows, self.part_of())
+            if not touched and self._current():
+                return
+            stored = self.read(touched)
+            if stored is not None:
+                same = stored[self.key].eqNullSafe(rows[self.key])
+                rows = stored.join(rows, same, "left_anti").unionByName(rows)
+            self.replace_parts(rows, touched)
 
     def replace_parts(self, rows: DataFrame, filled: list[int], emptied: Iterable[int] = ()) -> None:
         """Makes ``rows`` the whole content of the parts in ``filled``, and drops those in ``emptied``."""
