@@ -89,3 +89,9 @@ def test_stream_batch_writes_one_file_per_part(spark, scratch):
     files = KeyedTable(spark, table, "claim_id").read().select(F.input_file_name().alias("file")).distinct()
     assert files.count() == 16
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_stored_tables_are_written_with_the_denser_codec(spark, scratch):
+    exchange.replace_parquet(spark.range(100), f"{scratch}/ids")
+    files = spark.read.parquet(f"{scratch}/ids").select(F.input_file_name().alias("file")).distinct().collect()
+    assert files and all(r.file.endswith(".zstd.parquet") for r in files)
