@@ -3,7 +3,8 @@ column pruning reach the Parquet scans."""
 
 import pytest
 
-from wardlake.plans import reports
+from wardlake.operators.returns import with_return_date
+from wardlake.plans import reports, zones
 
 QUERIES = [n for n in dir(reports) if not n.startswith("_") and callable(getattr(reports, n))
            and getattr(getattr(reports, n), "__module__", "") == reports.__name__]
@@ -27,3 +28,15 @@ def test_primary_filter_and_pruning_reach_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(is_primary), EqualTo(is_primary,true)" in plan
     # the diagnoses scan reads only the four columns the mart needs
     assert "ReadSchema: struct<encounter_id:bigint,icd10_code:string,description:string,is_primary:string>" in plan
+
+
+def test_return_dates_read_the_stays_once(spark, data_dir):
+    stays = zones.stays(spark, f"{data_dir}/sf0.001")
+    assert _plan(with_return_date(stays)).count("FileScan") == 1
+
+
+def test_return_dates_are_the_same_for_patients_with_many_stays(spark, data_dir):
+    stays = zones.stays(spark, f"{data_dir}/sf0.001")
+    plain, balanced = with_return_date(stays), with_return_date(stays, hot_key_rows=6)
+    assert plain.filter("return_date is not null").count() > 0
+    assert sorted(map(repr, plain.collect())) == sorted(map(repr, balanced.collect()))
