@@ -3,6 +3,7 @@ column pruning reach the Parquet scans."""
 
 import pytest
 
+from wardlake.operators.patients import match_keys, patient_links
 from wardlake.operators.returns import with_return_date
 from wardlake.plans import reports, zones
 
@@ -40,3 +41,9 @@ def test_return_dates_are_the_same_for_patients_with_many_stays(spark, data_dir)
     plain, balanced = with_return_date(stays), with_return_date(stays, hot_key_rows=6)
     assert plain.filter("return_date is not null").count() > 0
     assert sorted(map(repr, plain.collect())) == sorted(map(repr, balanced.collect()))
+
+
+def test_patient_links_compare_each_key_once(spark, data_dir):
+    links = patient_links(match_keys(zones.raw(spark, f"{data_dir}/sf0.001", "patients")))
+    # once to find the first id of each block, once to link the others to it; two kinds of blocks
+    assert _plan(links).count("FileScan") == 4
