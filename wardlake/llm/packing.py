@@ -118,7 +118,9 @@ class WordTokenizer:
         at = at[words.indices.to_numpy(zero_copy_only=False)]
         first, lengths = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
         after = np.cumsum(lengths)
-        ids = self.ids[np.arange(after[-1] if len(after) else 0) + np.repeat(first - (after - lengths), lengths)]
+        positions = np.repeat(first - (after - lengths), lengths)
+        positions += np.arange(len(positions))
+        ids = self.ids[positions]
         ends = np.concatenate([[0], after])[np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))]
         return ids, np.diff(ends, prepend=0)
 
@@ -196,6 +198,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: st
                 done += len(texts)
                 yield pa.RecordBatch.from_arrays(
                     [column.cast(field.type) for column, field in zip(columns, arrow_schema)], schema=arrow_schema)
+                pa.default_memory_pool().release_unused()  # or each worker keeps the room of its largest slice
 
     pieces = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(pack, schema)
     return pieces.select(
