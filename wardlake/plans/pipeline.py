@@ -20,7 +20,7 @@ from wardlake.operators.staging import stage_encounters, stage_passthrough, stag
 from wardlake.operators.stays import length_of_stay, readmission_risk
 from wardlake.plans.exchange import land_csv_zone
 from wardlake.schemas import STAGED_TABLES
-from wardlake.sources.scratch import remove_work, work_location
+from wardlake.sources.scratch import reliable_checkpoint, remove_work, work_location
 from wardlake.sources.tables import distinct_locations, read_raw, read_table, write_table
 
 AUDIT_SCHEMA = "zone string, table_name string, row_count bigint"
@@ -88,6 +88,15 @@ def stage_raw_tables(spark: SparkSession, raw_root: str, staging_root: str | Non
     return spark.createDataFrame([row for table in STAGED_TABLES for row in done[table]], AUDIT_SCHEMA)
 
 
+def _diagnosis_marts(encounters: DataFrame, claims: DataFrame, diagnoses: DataFrame) -> dict[str, DataFrame]:
+    """The marts by diagnosis, computed in one job so that both use one shuffle of the diagnoses."""
+    marts = {"claims_cost_summary": claims_cost_summary(claims, diagnoses),
+             "los_by_diagnosis": los_by_diagnosis(length_of_stay(encounters), diagnoses)}
+    cost, los = (rows.withColumn("mart", F.lit(mart)) for mart, rows in marts.items())
+    both = reliable_checkpoint(cost.unionByName(los, allowMissingColumns=True))
+    return {mart: both.filter(F.col("mart") == mart).select(*rows.columns) for mart, rows in marts.items()}
+
+
 def build_curated_marts(spark: SparkSession, staging_root: str, curated_root: str | None = None) -> DataFrame:
     """Build and publish the three curated marts from the staged tables.
 
@@ -99,22 +108,24 @@ def build_curated_marts(spark: SparkSession, staging_root: str, curated_root: st
     encounters = read_table(spark, staging_root, "encounters")
     claims = read_table(spark, staging_root, "claims")
     diagnoses = read_table(spark, staging_root, "diagnoses")
+
+    def by_diagnosis() -> dict[str, int]:
+        return {mart: _counted_write(rows, curated_root, mart)["row_count"]
+                for mart, rows in _diagnosis_marts(encounters, claims, diagnoses).items()}
     done = _together({
         "encounters": encounters.count,
         "claims": claims.count,
         "diagnoses": diagnoses.count,
         "risk": lambda: _counted_write(readmission_risk(encounters), curated_root, "readmission_risk",
                                        flagged=F.count_if(F.col("is_30_day_readmission"))),
-        "cost": lambda: _counted_write(claims_cost_summary(claims, diagnoses), curated_root, "claims_cost_summary"),
-        "los": lambda: _counted_write(los_by_diagnosis(length_of_stay(encounters), diagnoses), curated_root,
-                                      "los_by_diagnosis"),
+        "by_diagnosis": by_diagnosis,
     })
-    risk, cost, los = done["risk"], done["cost"], done["los"]
+    risk, marts = done["risk"], done["by_diagnosis"]
     rows = [("staging", name, done[name]) for name in ("encounters", "claims", "diagnoses")]
     rows += [
         ("curated", "readmission_risk", risk["row_count"]),
-        ("curated", "claims_cost_summary", cost["row_count"]),
-        ("curated", "los_by_diagnosis", los["row_count"]),
+        ("curated", "claims_cost_summary", marts["claims_cost_summary"]),
+        ("curated", "los_by_diagnosis", marts["los_by_diagnosis"]),
         ("curated", "readmission_risk_flagged", risk["flagged"]),
     ]
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
