@@ -62,16 +62,20 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     return word_hashes(np.frombuffer(data, dtype=np.uint8), ends[:-1], ends[1:])
 
 
+def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lines of all texts, and for each the position of its text."""
+    lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
+    return lines.flatten(), pc.list_parent_indices(lines).to_numpy()
+
+
 class LineTokens:
-    """The tokens of all lines of some texts, in flat arrays.
+    """The tokens of some lines, in flat arrays.
 
     Line i has two sets, either of which can be empty: 2i of shingles and 2i + 1 of words.
     """
 
-    def __init__(self, texts: pa.Array):
-        lines = pc.split_pattern(texts, "\n")
-        self.lines = lines.flatten()
-        self.text_of = pc.list_parent_indices(lines).to_numpy()
+    def __init__(self, lines: pa.Array):
+        self.lines = lines
         words = pc.ascii_split_whitespace(self.lines)
         flat = words.flatten()
         full = pc.not_equal(flat, "")
@@ -112,16 +116,15 @@ class LineTokens:
         """What identifies each of ``sets`` in the whole table; ``hashes`` are those of the lines."""
         return hashes[sets >> 1] ^ np.where(sets & 1, _WORD_SET, 0)
 
-    def shared_keys(self, wanted: np.ndarray, commonest: int, crowded: int,
-                    similarity: float) -> tuple[np.ndarray, np.ndarray]:
-        """(position of a set's token, key): sets among ``wanted`` that match have a key in common.
+    def shared_keys(self, commonest: int, crowded: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+        """(position of a set's token, key): sets that match have a key in common.
 
         A key is a rare token, or a common word with the next one or two that two sets
         share. The commonest word is taken to stand in every line, and words to occur
         independently; that decides only how sets are grouped, never which ones match.
         """
         prefix = self.sizes - np.ceil(similarity * self.sizes - 1e-9).astype(np.int64) + 1
-        first = last = np.flatnonzero((self.place < prefix[self.set_of]) & wanted[self.set_of])
+        first = last = np.flatnonzero(self.place < prefix[self.set_of])
         keys, expected = self.tokens[first], self.counts[first].astype(float)
         places, found = [], []
         for shared in range(1, MAX_SHARED_WORDS + 1):
@@ -179,7 +182,7 @@ def token_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(RARITY_BUCKETS, dtype=np.int64)
         for batch in _slices(batches, "text"):
-            tokens = LineTokens(pc.fill_null(batch["text"], "")).tokens
+            tokens = LineTokens(_split_lines(batch["text"])[0]).tokens
             counts += np.bincount((tokens >> _RARITY_SHIFT).astype(np.int64), minlength=RARITY_BUCKETS)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"bucket": used, "n": counts[used]})
@@ -233,19 +236,19 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFra
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, "_text"):
-            found = LineTokens(pc.fill_null(batch["_text"], ""))
-            found.ranked(rarity)
-            hashes = line_hashes(found.lines)
+            lines, text_of = _split_lines(batch["_text"])
+            hashes = line_hashes(lines)
             known = [set(r or ()) for r in batch["repeats"].to_pylist()]
-            new = np.array([_first_time(known[t], h) for h, t in zip(hashes.tolist(), found.text_of.tolist())],
-                           dtype=bool)
-            used, tokens = found.shared_keys(new.repeat(2), commonest, crowded, similarity)
+            new = np.flatnonzero([_first_time(known[t], h) for h, t in zip(hashes.tolist(), text_of.tolist())])
+            found = LineTokens(lines.take(pa.array(new)))
+            found.ranked(rarity)
+            used, tokens = found.shared_keys(commonest, crowded, similarity)
             sets = found.set_of[used]
-            line = sets >> 1
+            line = new[sets >> 1]
             keys = batch["_key"].to_numpy()
             yield pa.RecordBatch.from_pydict({
-                "token": tokens.view(np.int64), "line": found.set_hashes(sets, hashes), "key": keys[found.text_of[line]],
-                "at": (line - np.searchsorted(found.text_of, found.text_of[line])).astype(np.int32),
+                "token": tokens.view(np.int64), "line": found.set_hashes(sets, hashes[new]), "key": keys[text_of[line]],
+                "at": (line - np.searchsorted(text_of, text_of[line])).astype(np.int32),
                 "size": found.sizes[sets].astype(np.int32), "place": found.place[used].astype(np.int32)})
     return docs.mapInArrow(emit, "token long, line long, key long, at int, size int, place int")
 
@@ -254,12 +257,16 @@ def _token_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """(line, tokens, signature) of the sets listed in each document's ``wanted``."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, "_text"):
-            found = LineTokens(pc.fill_null(batch["_text"], ""))
+            lines, text_of = _split_lines(batch["_text"])
+            hashes = line_hashes(lines)
+            wanted = [set(w) for w in batch["wanted"].to_pylist()]
+            listed = np.flatnonzero([h in wanted[t] or h ^ _WORD_SET in wanted[t]
+                                     for h, t in zip(hashes.tolist(), text_of.tolist())])
+            found = LineTokens(lines.take(pa.array(listed)))
             found.ranked(rarity)
             filled = np.flatnonzero(found.sizes)
-            hashes = found.set_hashes(filled, line_hashes(found.lines))
-            wanted = [set(w) for w in batch["wanted"].to_pylist()]
-            pick = np.array([h in wanted[t] for h, t in zip(hashes.tolist(), found.text_of[filled >> 1].tolist())],
+            hashes = found.set_hashes(filled, hashes[listed])
+            pick = np.array([h in wanted[t] for h, t in zip(hashes.tolist(), text_of[listed[filled >> 1]].tolist())],
                             dtype=bool)
             ends = np.cumsum(found.sizes)
             sets = [found.tokens[ends[i] - found.sizes[i]:ends[i]].view(np.int64) for i in filled[pick]]
