@@ -6,13 +6,14 @@ import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wardlake.llm import code_search, line_dedup
 from wardlake.llm.code_search import nearest_codes, sign_code
 from wardlake.llm.line_dedup import drop_repeated_lines
 from wardlake.llm.mixing import mix_sources, mixed_documents
-from wardlake.llm.packing import binary_lengths, pack_documents
+from wardlake.llm.packing import WordTokenizer, binary_lengths, pack_documents
 from wardlake.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, trie_groups, unite
 from wardlake.llm.url_filter import ListRule, filter_urls
 
@@ -228,6 +229,16 @@ def test_packing_round_trip(spark):
         assert all(p.ids_crc32 == zlib.crc32(np.array(p.ids, dtype="<u4").tobytes()) for p in own)
 
 
+def test_few_new_words_are_encoded_at_once(monkeypatch):
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode, sizes = tokenizer._encode_words, []
+    monkeypatch.setattr(tokenizer, "_encode_words", lambda words: sizes.append(len(words)) or encode(words))
+    text = " ".join(f"word{i}" for i in range(25_000))
+    ids, counts = tokenizer.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids and counts.tolist() == [len(ids)]
+    assert sum(sizes) == 25_000 and max(sizes) <= 10_000
+
+
 def test_every_letter_before_a_full_stop_or_comma_keeps_its_token_ids(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

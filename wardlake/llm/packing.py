@@ -27,8 +27,10 @@ from wardlake.llm.text import runs
 SEQUENCE_LENGTH = 4096
 # Distinct words whose token ids a worker remembers; it starts afresh beyond that.
 _REMEMBERED_WORDS = 600_000
-_BATCH_BYTES = 1 << 23
+_BATCH_BYTES = 1 << 20
 _WORDS_PER_CALL = 64
+# New words whose encodings, far larger than their ids, are held at once.
+_WORDS_LEARNT_AT_ONCE = 10_000
 
 
 def binary_lengths(tokens: int, longest: int = SEQUENCE_LENGTH) -> list[int]:
@@ -112,8 +114,8 @@ class WordTokenizer:
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         new = [word for word in distinct if word not in self.known]
-        if new:
-            self._learn(new)
+        for first in range(0, len(new), _WORDS_LEARNT_AT_ONCE):
+            self._learn(new[first:first + _WORDS_LEARNT_AT_ONCE])
         at = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int64, count=len(distinct))
         at = at[words.indices.to_numpy(zero_copy_only=False)]
         first, lengths = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
