@@ -159,6 +159,35 @@ def test_one_of_two_matching_lines_stays_when_their_rows_share_an_id(spark):
     assert sorted(bool(r.text) for r in result.collect()) == [False, True]
 
 
+def test_only_keys_of_lines_that_may_match_are_kept(spark):
+    # Sizes and places in short form, as rows in their order, cut into batches at every place.
+    rng = np.random.default_rng(5)
+    rows = [(int(t), int(s), int(rng.integers(0, s // 5 + 1))) for t, s in zip(rng.integers(-9, 9, 60), rng.integers(5, 90, 60))]
+    rows = sorted([*rows, (20, 30, 0), (21, 30, 0), (22, 30, 0), (22, 31, 1)])
+
+    def fits(a, b):
+        return b[1] <= 2.25 * (a[1] - a[2]) - a[1] + 1e-6
+
+    expected = {i for i, a in enumerate(rows) for j, b in enumerate(rows)
+                if a[0] == b[0] and (i < j and fits(a, b) or j < i and fits(b, a))}
+    short = [t << 24 | size << 8 | place for t, size, place in rows]
+    batch = pa.RecordBatch.from_pydict({"short": short, "row": list(range(len(rows)))})
+    assert 0 < len(expected) < len(rows)
+    for step in (1, 2, 7, len(rows)):
+        cut = [batch.slice(i, step) for i in range(0, len(rows), step)]
+        found = [i for part in line_dedup._with_partners(iter(cut), 0.8) for i in part["row"].to_pylist()]
+        assert found == sorted(expected)
+
+
+def test_edited_copies_of_a_line_of_very_many_words_match(spark):
+    words = [f"w{i}" for i in range(70_000)]
+    edited = words[:300] + ["other"] + words[301:]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "five words of another line")],
+                                 "doc_id long, text string")
+    kept = {r.doc_id: len(r.text) > 0 for r in drop_repeated_lines(docs).collect()}
+    assert kept == {1: True, 2: False, 3: True}
+
+
 def test_a_text_of_very_many_lines(spark):
     lines = [f"line {i % 150_000}" for i in range(200_000)]  # made up; the last 50,000 repeat the first ones
     result = drop_repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"))

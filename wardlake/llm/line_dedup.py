@@ -10,9 +10,10 @@ equal.
 
 Equal lines are matched by hash first. For the others, every line lists its tokens from
 rare to common: lines that match must share one of the first few. Where a word stands in
-many lines, they must share the next one too, and lines are grouped by both. The sizes of
-the sets, the place of the shared token and a short signature of each set rule out most
-pairs before the whole sets are compared.
+many lines, they must share the next one too, and lines are grouped by both. Most of these
+keys belong to one line only, so they are shuffled in a short form, and only lines that share
+one are looked up again. The sizes of the sets, the place of the shared token and a short
+signature of each set rule out most pairs before the whole sets are compared.
 """
 
 from __future__ import annotations
@@ -50,6 +51,9 @@ _SLICE_BYTES = 1 << 20
 # Line hashes, with their documents' ids, that are sent to every task rather than shuffling the texts to them.
 MAX_SENT_HASHES = 1 << 22
 _SIGNATURE_WORDS = 4
+# A key in short form has 40 bits of its hash, 16 of its set's size and 8 of its place in the set.
+_HASH_SHIFT, _SIZE_SHIFT = 24, 8
+_LARGEST_SIZE, _LAST_PLACE = (1 << 16) - 1, (1 << 8) - 1
 _HASH_SEED = 42
 _LONG_LINE = r"^\s*(?:\S+\s+){4}\S"
 
@@ -227,10 +231,23 @@ def _first_time(seen: set[int], line: int) -> bool:
     return True
 
 
-def _prefixes(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """(token, line, key, at, size, place): the keys by which each token set of a new line can be found.
+def _spots(at: np.ndarray, kind: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
+    """Where sets stand in their texts: the line's place, the kind of set, and 16 bits of the line's hash.
 
-    ``line`` identifies the set, ``place`` is that of the key's first token.
+    The hash tells apart the lines of rows that share an id.
+    """
+    return (2 * at + kind) << 16 | hashes & 0xFFFF
+
+
+def _places(text_of: np.ndarray) -> np.ndarray:
+    """The place of each line in its text."""
+    return np.arange(len(text_of)) - np.searchsorted(text_of, text_of)
+
+
+def _keys(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """(short, key, spot): the keys by which each token set of a new line can be found, if another set may match it.
+
+    Sizes and places that do not fit the short form are cut so that they rule out fewer matches, never more.
     """
     commonest, crowded = int(rarity[RARITY_BUCKETS // 2:].max()), CROWDED
 
@@ -245,36 +262,68 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFra
             used, tokens = found.shared_keys(commonest, crowded, similarity)
             sets = found.set_of[used]
             line = new[sets >> 1]
-            keys = batch["_key"].to_numpy()
+            size = np.minimum(found.sizes[sets], _LARGEST_SIZE)
+            place = np.where(size < _LARGEST_SIZE, np.minimum(found.place[used], _LAST_PLACE), 0)
+            short = (mix(tokens) >> np.uint64(_HASH_SHIFT) << np.uint64(_HASH_SHIFT)).view(np.int64)
             yield pa.RecordBatch.from_pydict({
-                "token": tokens.view(np.int64), "line": found.set_hashes(sets, hashes[new]), "key": keys[text_of[line]],
-                "at": (line - np.searchsorted(text_of, text_of[line])).astype(np.int32),
-                "size": found.sizes[sets].astype(np.int32), "place": found.place[used].astype(np.int32)})
-    return docs.mapInArrow(emit, "token long, line long, key long, at int, size int, place int")
+                "short": short | size << _SIZE_SHIFT | place, "key": batch["_key"].to_numpy()[text_of[line]],
+                "spot": _spots(_places(text_of)[line], sets & 1, hashes[line])})
+
+    schema = "short long, key long, spot long"
+    return docs.mapInArrow(emit, schema).repartition(F.shiftright("short", _HASH_SHIFT)).sortWithinPartitions(
+        "short").mapInArrow(lambda batches: _with_partners(batches, similarity), schema)
+
+
+def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Of rows in the order of ``short``, those with another of the same hash that the length and position filters let pass."""
+    last, reach = None, 0  # the row before the batch, and the largest size that those of its hash before it can match
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+        short = rows["short"].to_numpy()
+        size = short >> _SIZE_SHIFT & _LARGEST_SIZE
+        largest = np.floor(_largest_match(size, short & _LAST_PLACE, similarity)).astype(np.int64)
+        same = np.diff(short >> _HASH_SHIFT) == 0  # whether a row's hash is that of the next
+        group = np.concatenate([[0], np.cumsum(~same)]) << 32
+        highest = np.maximum.accumulate(np.maximum(largest, 0) + group)
+        highest = np.maximum(highest - group, np.where(group == 0, reach, 0))
+        before = np.concatenate([[reach], np.where(same, highest[:-1], 0)])
+        paired = before >= size
+        paired[:-1] |= same & (size[1:] <= largest[:-1])
+        yield rows.slice(0, len(rows) - 1).filter(pa.array(paired[:-1]))
+        last, reach = rows.slice(len(rows) - 1), int(before[-1])
+    if last is not None and reach >= last["short"][0].as_py() >> _SIZE_SHIFT & _LARGEST_SIZE:
+        yield last
 
 
 def _token_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(line, tokens, signature) of the sets listed in each document's ``wanted``."""
+    """(line, tokens, signature, spots) of the sets listed in each document's ``wanted``.
+
+    ``line`` identifies the set in the whole table, ``spots`` are the documents and places where it was listed.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, "_text"):
             lines, text_of = _split_lines(batch["_text"])
-            hashes = line_hashes(lines)
+            hashes, at = line_hashes(lines), _places(text_of)
             wanted = [set(w) for w in batch["wanted"].to_pylist()]
-            listed = np.flatnonzero([h in wanted[t] or h ^ _WORD_SET in wanted[t]
-                                     for h, t in zip(hashes.tolist(), text_of.tolist())])
+            of_line = np.array([[spot in wanted[t] for spot, t in zip(_spots(at, kind, hashes).tolist(), text_of.tolist())]
+                                for kind in (0, 1)], dtype=bool)
+            listed = np.flatnonzero(of_line.any(axis=0))
             found = LineTokens(lines.take(pa.array(listed)))
             found.ranked(rarity)
-            filled = np.flatnonzero(found.sizes)
-            hashes = found.set_hashes(filled, hashes[listed])
-            pick = np.array([h in wanted[t] for h, t in zip(hashes.tolist(), text_of[listed[filled >> 1]].tolist())],
-                            dtype=bool)
+            sets = np.flatnonzero((found.sizes > 0) & of_line[:, listed].T.ravel())
+            line = listed[sets >> 1]
             ends = np.cumsum(found.sizes)
-            sets = [found.tokens[ends[i] - found.sizes[i]:ends[i]].view(np.int64) for i in filled[pick]]
-            signatures = found.signatures()[filled[pick]]
+            tokens = [found.tokens[ends[i] - found.sizes[i]:ends[i]].view(np.int64) for i in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[pick]), pa.array(sets, pa.list_(pa.int64())),
-                 pa.array(list(signatures), pa.list_(pa.int64()))], names=["line", "tokens", "signature"])
-    return docs.mapInArrow(emit, "line long, tokens array<long>, signature array<long>").dropDuplicates(["line"])
+                [pa.array(found.set_hashes(sets, hashes[listed])), pa.array(tokens, pa.list_(pa.int64())),
+                 pa.array(list(found.signatures()[sets]), pa.list_(pa.int64())),
+                 pa.array(batch["_key"].to_numpy()[text_of[line]]), pa.array(_spots(at[line], sets & 1, hashes[line]))],
+                names=["line", "tokens", "signature", "key", "spot"])
+    sets = docs.mapInArrow(emit, "line long, tokens array<long>, signature array<long>, key long, spot long")
+    return sets.groupBy("line").agg(F.first("tokens").alias("tokens"), F.first("signature").alias("signature"),
+                                    F.collect_set(F.struct("key", "spot")).alias("spots"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -293,18 +342,9 @@ def _can_match(size: Column, place: Column, other_size: Column, other_place: Col
         size <= _largest_match(other_size, other_place, similarity))
 
 
-def _largest_match(size: Column, place: Column, similarity: float) -> Column:
+def _largest_match(size: Column | np.ndarray, place: Column | np.ndarray, similarity: float) -> Column | np.ndarray:
     """The size up to which another set can match one that shares nothing before ``place``."""
-    return F.lit(1 + 1 / similarity) * (size - place) - size + 1e-6
-
-
-def _with_partners(prefixes: DataFrame, similarity: float) -> DataFrame:
-    """The rows with another of the same token that the length and position filters may let pass."""
-    by_size = Window.partitionBy("token").orderBy("size")
-    largest = _largest_match(F.col("size"), F.col("place"), similarity)
-    return prefixes.withColumn("next", F.lead("size").over(by_size)).withColumn(
-        "reach", F.max(largest).over(by_size.rowsBetween(Window.unboundedPreceding, -1))).filter(
-        (F.col("next") <= largest) | (F.col("reach") >= F.col("size"))).drop("next", "reach")
+    return (1 + 1 / similarity) * (size - place) - size + 1e-6
 
 
 def _few_differ(signature: Column, other: Column, sizes: Column, similarity: float) -> Column:
@@ -313,16 +353,19 @@ def _few_differ(signature: Column, other: Column, sizes: Column, similarity: flo
     return differing <= F.lit((1 - similarity) / (1 + similarity)) * sizes + 1e-9
 
 
-def _near_matches(docs: DataFrame, prefixes: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+def _near_matches(docs: DataFrame, keys: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """(line, key): the token sets that are similar to one of an earlier, different line, and their documents."""
+    wanted = _sent_if_few(reliable_checkpoint(
+        keys.groupBy(F.col("key").alias("_at")).agg(F.collect_set("spot").alias("wanted"))), "wanted")
+    sets = reliable_checkpoint(_token_sets(docs.join(wanted, F.col("_key") == F.col("_at")), rarity))
+    named = sets.select("line", F.size("tokens").alias("size"), F.inline("spots"))
     token = Window.partitionBy("token")
     # The line's own hash settles the order of lines at one place of rows that share an id.
     ordered = token.orderBy("key", "at", "line")
-    shared = reliable_checkpoint(_with_partners(prefixes, similarity).withColumn("n", F.count(F.lit(1)).over(token)).withColumn(
+    shared = reliable_checkpoint(keys.join(named, ["key", "spot"]).select(
+        F.shiftright("short", _HASH_SHIFT).alias("token"), "line", "key", F.shiftright("spot", 17).alias("at"), "size",
+        F.col("short").bitwiseAND(_LAST_PLACE).alias("place")).withColumn("n", F.count(F.lit(1)).over(token)).withColumn(
         "first", F.first(F.struct("line", "size", "place")).over(ordered)).filter("n > 1"))
-    wanted = _sent_if_few(reliable_checkpoint(
-        shared.groupBy(F.col("key").alias("_at")).agg(F.collect_set("line").alias("wanted"))), "wanted")
-    sets = reliable_checkpoint(_token_sets(docs.join(wanted, F.col("_key") == F.col("_at")), rarity))
     # Most later lines match the first line that shares a token with them. Only those that
     # don't are compared with the lines in between.
     later = shared.filter("line != first.line")
@@ -366,8 +409,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rarity = token_rarity(docs, text_col)
     repeats = reliable_checkpoint(_repeats(plain))
     named = _sent_if_few(repeats.select(F.col("_key").alias("_at"), "repeats"), "repeats")
-    new_lines = _prefixes(plain.join(named, F.col("_key") == F.col("_at"), "left").drop("_at"), rarity, similarity)
-    near = reliable_checkpoint(_near_matches(plain, new_lines, rarity, similarity))
+    keys = reliable_checkpoint(_keys(plain.join(named, F.col("_key") == F.col("_at"), "left").drop("_at"), rarity, similarity))
+    near = reliable_checkpoint(_near_matches(plain, keys, rarity, similarity))
     kept = _without_lines(base, named, near)
     removed = [(F.size("_lines") - F.size("_kept")).alias(removed_col)] if removed_col else []
     return kept.select(*(F.array_join("_kept", "\n").alias(c) if c == text_col else F.col("_row")[c].alias(c)
